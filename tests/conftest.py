@@ -71,7 +71,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def norm(v):
+def norm(v, dict_as_struct=False):
     if v is None:
         return None
     if isinstance(v, float):
@@ -86,12 +86,14 @@ def norm(v):
         return v.isoformat()
     if isinstance(v, date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return tuple(norm(x, dict_as_struct) for x in v)
     if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
+        return tuple(norm(x, dict_as_struct) for x in v)
     if isinstance(v, dict):
+        if dict_as_struct:
+            return tuple(norm(x, dict_as_struct) for x in v.values())
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
     return v
 
 
@@ -100,7 +102,7 @@ def spark_rows(df):
 
 
 def duck_rows(con, sql):
-    return [tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()]
+    return [tuple(norm(x, dict_as_struct=True) for x in r) for r in con.execute(sql).fetchall()]
 
 
 def assert_same_rows(actual, expected):
