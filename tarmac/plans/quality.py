@@ -82,6 +82,35 @@ def quarantine_flights(flights: DataFrame, target: str = "quality.flights") -> D
     return spark.table(f"{target}_quarantine")
 
 
+def flight_version_conflicts(flights: DataFrame) -> DataFrame:
+    """Flight ids whose rows disagree: more than one distinct version of the seven source columns.
+
+    Separates real conflicts (a second version with another status or
+    time) from exact repeats, which a unique check reports alike. Returns
+    ``flight_id, n_records, n_versions, statuses`` (sorted distinct
+    non-NULL statuses). One shuffle on flight_id: each id's distinct
+    versions (few per id) are collected as a set, combined map-side first,
+    so even an id repeated across a third of the table stays small.
+    """
+    others = [c for c in FLIGHT_SOURCE_COLUMNS if c != "flight_id"]
+    grouped = (
+        flights.select(*FLIGHT_SOURCE_COLUMNS)
+        .filter(F.col("flight_id").isNotNull())
+        .groupBy("flight_id")
+        .agg(F.count(F.lit(1)).alias("n_records"), F.collect_set(F.struct(*others)).alias("_versions"))
+    )
+    statuses = F.array_sort(
+        F.array_distinct(F.filter(F.transform("_versions", lambda v: v["status"]), lambda s: s.isNotNull()))
+    )
+    return grouped.filter(F.size("_versions") > 1).select(
+        "flight_id", "n_records", F.size("_versions").cast("long").alias("n_versions"), statuses.alias("statuses")
+    )
+
+
+def run_flight_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flight_version_conflicts(read_table(spark, data_dir, "flights"))
+
+
 def run_check_suite(spark: SparkSession, data_dir: str, as_of: datetime | None = REPEATABLE_AS_OF) -> DataFrame:
     src = read_table(spark, data_dir, "flights")
     staged = stg_flights(src)

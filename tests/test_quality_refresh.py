@@ -123,3 +123,9 @@ def test_approx_delay_quantiles_ranks(spark, odd_dir):
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= slack
         assert r.delay_p50 <= r.delay_p90 <= r.delay_p99
+
+
+def test_flight_version_conflicts_matches_oracle(spark, odd_dir, sf_mid):
+    for d in (odd_dir, sf_mid):
+        got = spark_rows(quality.run_flight_version_conflicts(spark, d))
+        assert_same_rows(got, duck_rows(duck(d), read_sql("flight_version_conflicts")))
