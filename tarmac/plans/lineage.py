@@ -2,8 +2,9 @@
 
 The closure is a breadth-first expansion run as Spark joins: each round
 joins the newest frontier of (upstream, downstream) pairs with the edges,
-drops pairs already reached (anti-join), and checkpoints the survivors to
-the shared checkpoint folder so the plan never grows with the depth. It
+drops pairs already reached (anti-join), and writes the survivors as a table
+under the shared checkpoint folder, so each round is computed once and the
+plan never grows with the depth. It
 ends when a round adds nothing, which always happens because the set of
 pairs is finite; diamonds and cycles just stop contributing new pairs.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.plans.sync_config import DEFAULT_SYNC, SyncConfig
-from tarmac.session import ensure_checkpoint_dir
+from tarmac.session import fresh_path
 from tarmac.sources.artifacts import manifest_nodes, resolved_fqn
 from tarmac.sources.tables import read_table
 
@@ -55,32 +56,34 @@ def unresolved_dependencies(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def lineage_closure(edges: DataFrame) -> DataFrame:
     """Every pair joined by a directed path, with the shortest number of hops.
 
     A node on a cycle pairs with itself at the length of its shortest cycle.
     """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select(F.col("upstream_fqn").alias("a"), F.col("downstream_fqn").alias("b")).distinct()
-    e = e.checkpoint()
-    frontier = e.select(F.col("a").alias("u"), F.col("b").alias("v"), F.lit(1).alias("hops")).checkpoint()
-    reached = [frontier]
+    root = fresh_path(spark, "lineage_closure")
+    e = _written(
+        edges.select(F.col("upstream_fqn").alias("a"), F.col("downstream_fqn").alias("b")).distinct(), f"{root}/edges"
+    )
     hops = 1
+    frontier = _written(e.select(F.col("a").alias("u"), F.col("b").alias("v"), F.lit(hops).alias("hops")), f"{root}/h{hops}")
     while not frontier.isEmpty():
+        reached = spark.read.parquet(*[f"{root}/h{h}" for h in range(1, hops + 1)]).select("u", "v")
         hops += 1
         step = (
             frontier.join(e, frontier["v"] == e["a"])
             .select(frontier["u"].alias("u"), e["b"].alias("v"))
             .distinct()
+            .join(reached, ["u", "v"], "left_anti")
         )
-        for done in reached:
-            step = step.join(done.select("u", "v"), ["u", "v"], "left_anti")
-        frontier = step.withColumn("hops", F.lit(hops)).checkpoint()
-        reached.append(frontier)
-    out = reached[0]
-    for part in reached[1:]:
-        out = out.unionByName(part)
+        frontier = _written(step.withColumn("hops", F.lit(hops)), f"{root}/h{hops}")
+    out = spark.read.parquet(*[f"{root}/h{h}" for h in range(1, hops + 1)])
     return out.select(
         F.col("u").alias("upstream_fqn"), F.col("v").alias("downstream_fqn"), F.col("hops").cast("int").alias("hops")
     )
