@@ -15,9 +15,11 @@ from tarmac.functions.temporal import local_date_col
 from tarmac.plans.flights import load_staged
 from tarmac.sources.tables import read_table
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps almost
-# every estimate within a few percent of the exact count.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch. At 2% an
+# estimate is within 5% of the exact count about 99% of the time (2.5
+# standard deviations) and practically never 15% off, at a quarter of the
+# sketch size (and merge cost) of 1%.
+DISTINCT_RSD = 0.02
 # Accuracy of the quantile summary: rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = [0.5, 0.9, 0.99]
