@@ -101,10 +101,19 @@ def run_checks(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFr
     )
 
 
+class ChecksFailed(AssertionError):
+    """A check suite had at least one failing rule."""
+
+
 def suite_passed(report: DataFrame) -> bool:
     """True when no rule of a report failed (one small aggregate)."""
     return report.filter(~F.col("passed")).limit(1).count() == 0
 
 
-class ChecksFailed(AssertionError):
-    """Raised by callers that want a failing suite to stop a pipeline."""
+def enforce(report: DataFrame) -> DataFrame:
+    """Return the report if every rule passed; otherwise raise ``ChecksFailed`` naming the failures."""
+    failed = report.filter(~F.col("passed")).collect()
+    if failed:
+        names = ", ".join(f"{r.relation}.{r.column_name} {r.rule} ({r.failures})" for r in failed)
+        raise ChecksFailed(f"{len(failed)} check(s) failed: {names}")
+    return report

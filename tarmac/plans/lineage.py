@@ -11,7 +11,7 @@ pairs is finite; diamonds and cycles just stop contributing new pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.plans.sync_config import DEFAULT_SYNC, SyncConfig
@@ -56,9 +56,14 @@ def unresolved_dependencies(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _written(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write ``df`` as a table at ``path``; return it read back and its row count.
+
+    The count is observed during the write, so it costs no extra job.
+    """
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return df.sparkSession.read.parquet(path), seen.get["rows"]
 
 
 def lineage_closure(edges: DataFrame) -> DataFrame:
@@ -68,12 +73,14 @@ def lineage_closure(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     root = fresh_path(spark, "lineage_closure")
-    e = _written(
+    e, _ = _written(
         edges.select(F.col("upstream_fqn").alias("a"), F.col("downstream_fqn").alias("b")).distinct(), f"{root}/edges"
     )
     hops = 1
-    frontier = _written(e.select(F.col("a").alias("u"), F.col("b").alias("v"), F.lit(hops).alias("hops")), f"{root}/h{hops}")
-    while not frontier.isEmpty():
+    frontier, added = _written(
+        e.select(F.col("a").alias("u"), F.col("b").alias("v"), F.lit(hops).alias("hops")), f"{root}/h{hops}"
+    )
+    while added:
         reached = spark.read.parquet(*[f"{root}/h{h}" for h in range(1, hops + 1)]).select("u", "v")
         hops += 1
         step = (
@@ -82,7 +89,7 @@ def lineage_closure(edges: DataFrame) -> DataFrame:
             .distinct()
             .join(reached, ["u", "v"], "left_anti")
         )
-        frontier = _written(step.withColumn("hops", F.lit(hops)), f"{root}/h{hops}")
+        frontier, added = _written(step.withColumn("hops", F.lit(hops)), f"{root}/h{hops}")
     out = spark.read.parquet(*[f"{root}/h{h}" for h in range(1, hops + 1)])
     return out.select(
         F.col("u").alias("upstream_fqn"), F.col("v").alias("downstream_fqn"), F.col("hops").cast("int").alias("hops")

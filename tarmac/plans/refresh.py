@@ -24,6 +24,18 @@ class BuildFailed(RuntimeError):
     """The mart could not be rebuilt; the previous version is still published."""
 
 
+def publish_staging(spark: SparkSession, source: str, target: str = "public", tz: str = "UTC") -> str:
+    """Catalogue the flights at ``source`` and publish ``<target>_staging.stg_flights`` as a view.
+
+    The view stores no rows; readers always see the current source through
+    the staging expressions. Returns the view's name.
+    """
+    source_table = register_source(spark, f"{layer_schema(target, 'source')}.flights", source, FLIGHTS)
+    staging = f"{layer_schema(target, 'staging')}.stg_flights"
+    publish_view(spark, staging, f"SELECT {', '.join(stg_flights_exprs(tz))} FROM {ident(source_table)}")
+    return staging
+
+
 def daily_refresh(
     spark: SparkSession,
     source: str,
@@ -32,12 +44,11 @@ def daily_refresh(
     tz: str = "UTC",
 ) -> DataFrame:
     """Run the daily build over the flights at ``source``; returns the published mart."""
-    source_table = register_source(spark, f"{layer_schema(target, 'source')}.flights", source, FLIGHTS)
-    staging = f"{layer_schema(target, 'staging')}.stg_flights"
+    staging = publish_staging(spark, source, target, tz)
+    source_table = f"{layer_schema(target, 'source')}.flights"
     mart = f"{layer_schema(target, 'marts')}.daily_flight_stats"
     report = f"{layer_schema(target, 'marts')}.check_report"
 
-    publish_view(spark, staging, f"SELECT {', '.join(stg_flights_exprs(tz))} FROM {ident(source_table)}")
     try:
         built = daily_flight_stats(spark.table(staging), as_of)
         publish_table(built, mart)
@@ -49,5 +60,10 @@ def daily_refresh(
     return spark.table(mart).orderBy(F.desc_nulls_first("flight_date"), F.desc("flight_count"))
 
 
+def run_stg_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the staging view over the folder's flights and return its rows."""
+    return spark.table(publish_staging(spark, table_location(data_dir, "flights")))
+
+
 def run_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_refresh(spark, table_location(data_dir, "flights"))

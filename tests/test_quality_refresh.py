@@ -34,6 +34,22 @@ def test_check_suite_dirty_fails_everything(spark):
     assert [r.failures for r in report] == [1, 1, 1, 1, 1, 1, 1, 1]
 
 
+def test_enforce_raises_on_failures(spark, odd_dir, sf_small):
+    from tarmac.operators.quality import ChecksFailed, enforce
+
+    with pytest.raises(ChecksFailed):
+        enforce(quality.run_check_suite(spark, odd_dir))
+    src = spark.createDataFrame([], FLIGHTS)
+    staged = fl.stg_flights(src)
+    assert enforce(quality.check_suite(src, staged, fl.daily_flight_stats(staged))).count() == 8
+
+
+def test_staging_view_published(spark, sf_small):
+    rows = refresh.run_stg_flights(spark, sf_small)
+    assert spark.catalog.getTable("public_staging.stg_flights").tableType == "VIEW"
+    assert_same_rows(spark_rows(rows), spark_rows(fl.run_stg_flights(spark, sf_small)))
+
+
 def test_check_suite_empty_passes(spark):
     src = spark.createDataFrame([], FLIGHTS)
     staged = fl.stg_flights(src)
