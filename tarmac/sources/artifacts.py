@@ -1,10 +1,13 @@
 """Build-tool artifact files (manifests and catalogs) as rows.
 
 Each uploaded file is one row whose ``body`` is the whole JSON document.
-A body is parsed once into a VARIANT; the node maps are then cast to
-declared struct types, so unknown keys are ignored and missing ones are
-NULL. Truncated or otherwise invalid uploads fail to parse and are reported
-separately instead of breaking the job.
+Validity (the body is one JSON object) is decided by a streaming key scan
+that builds nothing, which is all the latest-upload lookup needs; node maps
+are read with ``from_json`` against declared struct types, so unknown keys
+are ignored and missing ones are NULL. Truncated or otherwise invalid
+uploads are reported separately instead of breaking the job. Like most
+streaming JSON readers, both stop after the first complete object, so text
+trailing a complete object is not detected.
 """
 
 from __future__ import annotations
@@ -26,29 +29,19 @@ CATALOG_NODE = (
 )
 
 
-def parsed_body() -> Column:
-    """The body as a VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json("body")
-
-
-def is_json_object(doc: Column) -> Column:
-    """True when the body parsed and is an object (its first non-blank character is '{')."""
-    return doc.isNotNull() & F.ltrim(F.col("body")).startswith("{")
+def is_json_object(body: Column) -> Column:
+    """True when ``body`` is a well-formed JSON object (keys are scanned, nothing is built)."""
+    return F.json_object_keys(body).isNotNull()
 
 
 def valid_artifacts(artifacts: DataFrame, kind: str) -> DataFrame:
-    """Artifacts of one kind whose body is a single JSON object, with the parsed ``doc``."""
-    return (
-        artifacts.filter(F.col("artifact_kind") == kind)
-        .withColumn("doc", parsed_body())
-        .filter(is_json_object(F.col("doc")))
-    )
+    """Artifacts of one kind whose body is a single JSON object."""
+    return artifacts.filter((F.col("artifact_kind") == kind) & is_json_object(F.col("body")))
 
 
 def invalid_artifacts(artifacts: DataFrame) -> DataFrame:
     """Quarantine report: uploads whose body is not one JSON object."""
-    doc = parsed_body()
-    return artifacts.filter(~is_json_object(doc)).select(
+    return artifacts.filter(~is_json_object(F.col("body"))).select(
         "artifact_id",
         "project_name",
         "artifact_kind",
@@ -70,13 +63,15 @@ def latest_ids(valid: DataFrame) -> DataFrame:
     )
 
 
-def _entries(doc: str, node_type: str) -> Column:
-    """Entries of the ``nodes`` and ``sources`` objects as one array of (key, value)."""
-    def section(name: str) -> Column:
-        m = F.expr(f"try_variant_get({doc}, '$.{name}', 'map<string,{node_type}>')")
-        return F.coalesce(F.map_entries(m), F.array().cast(f"array<struct<key:string,value:{node_type}>>"))
-
-    return F.concat(section("nodes"), section("sources"))
+def _entries(node_type: str) -> Column:
+    """Entries of the body's ``nodes`` and ``sources`` objects as one array of (key, value)."""
+    doc = F.from_json(
+        F.col("body"), f"struct<nodes:map<string,{node_type}>,sources:map<string,{node_type}>>"
+    )
+    empty = F.array().cast(f"array<struct<key:string,value:{node_type}>>")
+    return F.concat(
+        F.coalesce(F.map_entries(doc["nodes"]), empty), F.coalesce(F.map_entries(doc["sources"]), empty)
+    )
 
 
 def manifest_nodes(artifacts: DataFrame, latest_only: bool = False) -> DataFrame:
@@ -96,7 +91,7 @@ def manifest_nodes(artifacts: DataFrame, latest_only: bool = False) -> DataFrame
         )
     node = F.col("e.value")
     return valid.select(
-        "artifact_id", "project_name", "is_latest", F.explode(_entries("doc", MANIFEST_NODE)).alias("e")
+        "artifact_id", "project_name", "is_latest", F.explode(_entries(MANIFEST_NODE)).alias("e")
     ).select(
         "artifact_id",
         "project_name",
@@ -147,7 +142,7 @@ def catalog_columns(artifacts: DataFrame, latest_only: bool = False) -> DataFram
             "is_latest", F.coalesce(F.col("is_latest"), F.lit(False))
         )
     nodes = valid.select(
-        "artifact_id", "project_name", "is_latest", F.explode(_entries("doc", CATALOG_NODE)).alias("e")
+        "artifact_id", "project_name", "is_latest", F.explode(_entries(CATALOG_NODE)).alias("e")
     )
     return nodes.select(
         "artifact_id",
