@@ -1,7 +1,7 @@
 from collections import Counter
 
 import pytest
-import reference_artifacts as ref
+import plain_readers as ref
 from conftest import assert_same_rows, duck, duck_rows, norm, read_sql, spark_rows
 from pyspark.sql import functions as F
 
