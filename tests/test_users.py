@@ -93,3 +93,12 @@ def test_json_set_edges(spark):
     nulls = df.select(json_set(F.col("doc"), ["a", "b", "c"], F.lit(None))).collect()
     assert all(r[0] is None for r in nulls)
     assert spark.range(1).select(json_string(F.lit('q"\\'))).first()[0] == '"q\\"\\\\"'
+
+
+def test_user_queries_match_oracle(spark, odd_dir, sf_mid):
+    from conftest import assert_same_rows, duck, duck_rows, read_sql, spark_rows
+
+    for d in (odd_dir, sf_mid):
+        for name in ("user_names", "user_auth_summary"):
+            got = spark_rows(getattr(users, f"run_{name}")(spark, d))
+            assert_same_rows(got, duck_rows(duck(d), read_sql(name)))
