@@ -185,3 +185,12 @@ def test_model_column_drift_kinds(spark, odd_dir):
     for r in got:
         assert (r.drift == "missing_live") == (r.live_type is None)
         assert (r.drift == "missing_recorded") == (r.recorded_type is None)
+
+
+@pytest.mark.parametrize("name", ["lineage_edges", "classify_tags", "unresolved_dependencies"])
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_manifest_queries_match_oracle(spark, request, which, name):
+    data_dir = request.getfixturevalue(which)
+    module = catalog if name == "classify_tags" else lineage
+    got = getattr(module, f"run_{name}")(spark, data_dir)
+    assert_same_rows(spark_rows(got), duck_rows(duck(data_dir), read_sql(name)))
