@@ -187,10 +187,19 @@ def test_model_column_drift_kinds(spark, odd_dir):
         assert (r.drift == "missing_recorded") == (r.recorded_type is None)
 
 
-@pytest.mark.parametrize("name", ["lineage_edges", "classify_tags", "unresolved_dependencies"])
+@pytest.mark.parametrize(
+    "name", ["lineage_edges", "classify_tags", "unresolved_dependencies", "overlay_descriptions", "catalog_changes"]
+)
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
 def test_manifest_queries_match_oracle(spark, request, which, name):
     data_dir = request.getfixturevalue(which)
-    module = catalog if name == "classify_tags" else lineage
+    module = lineage if name in ("lineage_edges", "unresolved_dependencies") else catalog
     got = getattr(module, f"run_{name}")(spark, data_dir)
     assert_same_rows(spark_rows(got), duck_rows(duck(data_dir), read_sql(name)))
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_catalog_sync_matches_oracle(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    got = catalog.sync_from_dir(spark, data_dir)
+    assert_same_rows(spark_rows(got), duck_rows(duck(data_dir), read_sql("catalog_sync")))
