@@ -88,3 +88,10 @@ def test_streaming_repeated_ids_restart(spark, split_source, odd_dir, tmp_path):
 )
 def test_streaming_jobs_over_table(spark, sf_small, job, batch):
     assert Counter(spark_rows(job(spark, sf_small))) == Counter(spark_rows(batch(spark, sf_small)))
+
+
+def test_streaming_daily_stats_matches_oracle(spark, sf_small):
+    from conftest import assert_same_rows, duck, duck_rows, read_sql
+
+    got = spark_rows(sf.run_streaming_daily_flight_stats(spark, sf_small))
+    assert_same_rows(got, duck_rows(duck(sf_small), read_sql("running_daily_flight_stats")))
