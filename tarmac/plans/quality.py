@@ -88,22 +88,24 @@ def flight_version_conflicts(flights: DataFrame) -> DataFrame:
     Separates real conflicts (a second version with another status or
     time) from exact repeats, which a unique check reports alike. Returns
     ``flight_id, n_records, n_versions, statuses`` (sorted distinct
-    non-NULL statuses). One shuffle on flight_id: each id's distinct
-    versions (few per id) are collected as a set, combined map-side first,
-    so even an id repeated across a third of the table stays small.
+    non-NULL statuses). Versions are counted by grouping first, so no task
+    ever holds a list of one id's versions; exact repeats of a hot id are
+    combined map-side, and the status set is bounded by the status values.
     """
-    others = [c for c in FLIGHT_SOURCE_COLUMNS if c != "flight_id"]
-    grouped = (
+    versions = (
         flights.select(*FLIGHT_SOURCE_COLUMNS)
         .filter(F.col("flight_id").isNotNull())
-        .groupBy("flight_id")
-        .agg(F.count(F.lit(1)).alias("n_records"), F.collect_set(F.struct(*others)).alias("_versions"))
+        .groupBy(*FLIGHT_SOURCE_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    statuses = F.array_sort(
-        F.array_distinct(F.filter(F.transform("_versions", lambda v: v["status"]), lambda s: s.isNotNull()))
-    )
-    return grouped.filter(F.size("_versions") > 1).select(
-        "flight_id", "n_records", F.size("_versions").cast("long").alias("n_versions"), statuses.alias("statuses")
+    return (
+        versions.groupBy("flight_id")
+        .agg(
+            F.sum("n").alias("n_records"),
+            F.count(F.lit(1)).alias("n_versions"),
+            F.array_sort(F.collect_set("status")).alias("statuses"),
+        )
+        .filter(F.col("n_versions") > 1)
     )
 
 
