@@ -19,7 +19,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.temporal import elapsed_micros
+from tarmac.functions.temporal import elapsed_micros, local_date, local_hour
 from tarmac.sources.tables import read_table
 
 CATEGORIES = ["route_no", "departure_airport", "arrival_airport", "aircraft_code"]
@@ -27,17 +27,21 @@ CALENDAR = ["departure_hour", "weekday", "month"]
 LABEL = "delay_min"
 
 
-def features(flights: DataFrame) -> DataFrame:
-    """Model inputs of each flight; ``delay_min`` is NULL until it departs."""
+def features(flights: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Model inputs of each flight; ``delay_min`` is NULL until it departs.
+
+    Calendar features are taken in ``tz``, never the session's zone.
+    """
+    day = F.expr(local_date("scheduled_departure", tz))
     return flights.select(
         "flight_id",
         "route_no",
         "status",
         "scheduled_departure",
         *[F.coalesce(F.col(c), F.lit("?")).alias(f"{c}_key") for c in CATEGORIES],
-        F.hour("scheduled_departure").alias("departure_hour"),
-        F.dayofweek("scheduled_departure").alias("weekday"),
-        F.month("scheduled_departure").alias("month"),
+        F.expr(local_hour("scheduled_departure", tz)).alias("departure_hour"),
+        F.dayofweek(day).alias("weekday"),
+        F.month(day).alias("month"),
         F.coalesce(F.expr(elapsed_micros("scheduled_arrival", "scheduled_departure")) / F.lit(60e6), F.lit(0.0)).alias(
             "block_min"
         ),
@@ -78,6 +82,14 @@ class DelayModel:
             F.round("prediction", 1).cast("decimal(8,1)").alias("predicted_delay_min"),
         )
 
+    def save(self, path: str) -> None:
+        """Persist the fitted pipeline; an existing path is an error, never overwritten."""
+        self.model.write().save(path)
+
+    @classmethod
+    def load(cls, path: str) -> "DelayModel":
+        return cls(PipelineModel.load(path))
+
     def mean_absolute_error(self, rows: DataFrame) -> float:
         scored = self.model.transform(rows)
         return RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="mae").evaluate(scored)

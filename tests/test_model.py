@@ -25,3 +25,14 @@ def test_scores_every_flight_still_to_depart(spark, sf_small):
     rows = scored.collect()
     assert len(rows) == expected > 0
     assert all(r.predicted_delay_min is not None for r in rows)
+
+
+def test_model_round_trip(spark, sf_small, tmp_path):
+    flights = read_table(spark, sf_small, "flights")
+    fitted = model.train(flights, max_iter=10)
+    fitted.save(str(tmp_path / "delay-model"))
+    again = model.DelayModel.load(str(tmp_path / "delay-model"))
+    todo = model.not_departed(flights)
+    a = {r.flight_id: r.predicted_delay_min for r in fitted.score(todo).collect()}
+    b = {r.flight_id: r.predicted_delay_min for r in again.score(todo).collect()}
+    assert a == b and a
