@@ -96,6 +96,6 @@ def delay_minutes_col(actual: str, scheduled: str) -> Column:
     return F.expr(delay_minutes(actual, scheduled))
 
 
-def run_date(ts: str) -> str:
-    """A run's start instant as ``YYYY-MM-DD`` text, for naming daily outputs."""
-    return f"date_format({ts}, 'yyyy-MM-dd')"
+def run_date(ts: str, tz: str = "UTC") -> str:
+    """A run's start instant as ``YYYY-MM-DD`` text in ``tz``, for naming daily outputs."""
+    return f"CAST({local_date(ts, tz)} AS STRING)"

@@ -81,3 +81,13 @@ def test_unescape_matches_sequential_reading(spark, fields):
     df = spark.createDataFrame([(f,) for f in fields], "f string")
     got = [r[0] for r in df.select(dumps.unescape(F.col("f"))).collect()]
     assert got == [ref_unescape(f) for f in fields]
+
+
+def test_run_date_ignores_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        df = spark.createDataFrame([("2025-09-01 23:30:00+00:00",)], "t string").selectExpr("CAST(t AS TIMESTAMP) AS ts")
+        got = df.select(F.expr(temporal.run_date("ts")), F.expr(temporal.run_date("ts", "Europe/Moscow"))).first()
+        assert tuple(got) == ("2025-09-01", "2025-09-02")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
