@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.jsondoc import json_path_text, json_set, json_text
+from tarmac.operators.update import update_where
 from tarmac.sinks.publish import publish_table
 from tarmac.sources.tables import read_table
 
@@ -46,9 +47,9 @@ def patch_passwords(users: DataFrame, domain: str, value: str | None) -> DataFra
     The predicate is evaluated on the old row; unmatched rows pass through
     byte-identical.
     """
-    hit = matches_domain(domain)
     patched = json_set(F.col("json"), PASSWORD_PATH, F.lit(value).cast("string"))
-    return users.withColumn("json", F.when(hit, patched).otherwise(F.col("json")))
+    table, _ = update_where(users, matches_domain(domain), {"json": patched})
+    return table
 
 
 def bulk_password_reset(

@@ -142,3 +142,8 @@ def table_location(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the known source tables from a data folder."""
     return scan_source(spark, table_location(data_dir, name), SCHEMAS[name])
+
+
+def scan_model(spark: SparkSession, name: str) -> DataFrame:
+    """Read an upstream model (a published view or table) by its catalog name."""
+    return spark.table(name)
