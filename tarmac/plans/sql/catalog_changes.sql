@@ -1,7 +1,7 @@
 -- Per schema: what the sync changes against the stored catalog.
 WITH m AS (
     SELECT artifact_id, project_name, generated_at, body FROM artifacts
-    WHERE artifact_kind = 'manifest' AND json_valid(body) AND json_type(body) = 'OBJECT'
+    WHERE artifact_kind = 'manifest' AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
 ), latest AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY project_name ORDER BY generated_at DESC, artifact_id DESC) AS rn FROM m

@@ -203,3 +203,11 @@ def test_catalog_sync_matches_oracle(spark, request, which):
     data_dir = request.getfixturevalue(which)
     got = catalog.sync_from_dir(spark, data_dir)
     assert_same_rows(spark_rows(got), duck_rows(duck(data_dir), read_sql("catalog_sync")))
+
+
+@pytest.mark.parametrize("name", ["invalid_artifacts", "artifact_columns", "model_docs", "undocumented_models"])
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_artifact_queries_match_oracle(spark, request, which, name):
+    data_dir = request.getfixturevalue(which)
+    got = getattr(docs, f"run_{name}")(spark, data_dir)
+    assert_same_rows(spark_rows(got), duck_rows(duck(data_dir), read_sql(name)))
