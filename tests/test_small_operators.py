@@ -31,3 +31,19 @@ def test_list_files_feeds_table_sizes(spark, tmp_path):
     assert [(r.database_name, r.schema_name, r.table_name, r.n_files) for r in sizes] == [("demo", "bookings", "nums", 3)]
     on_disk = sum(p.stat().st_size for p in (root / "warehouse/demo/bookings/nums").glob("part-*"))
     assert sizes[0].total_bytes == on_disk
+
+
+def test_top_k_by_group_max_with_a_hot_key(spark):
+    from decimal import Decimal
+
+    from tarmac.operators.ordering import top_k_by_group_max
+
+    # Made-up rows: key 0 holds the largest values many times over, so the
+    # top rows alone never show k distinct keys.
+    hot = spark.range(5000).select(F.lit(0).cast("long").alias("k"), (F.lit(1000) + F.col("id") % 7).cast("decimal(8,1)").alias("v"))
+    rest = spark.range(1, 400).select(F.col("id").alias("k"), (F.col("id") % 50).cast("decimal(8,1)").alias("v"))
+    df = hot.unionByName(rest)
+    got = [tuple(r) for r in top_k_by_group_max(df, "k", "v", 10).collect()]
+    exact = [tuple(r) for r in df.groupBy("k").agg(F.max("v").alias("v")).orderBy(F.desc("v"), F.asc("k")).limit(10).collect()]
+    assert got == exact
+    assert got[0] == (0, Decimal("1006.0"))
