@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import numeric, temporal
 from tarmac.functions.predicates import in_list_flag, in_list_flag_col
-from tarmac.operators.ordering import top_k_by_group_max, with_rank
+from tarmac.operators.ordering import sort_desc_nulls_first, top_k_by_group_max, with_rank
 from tarmac.sources.tables import FLIGHT_SOURCE_COLUMNS, read_table
 
 # Statuses that count a flight as active (the staging model's list; note that
@@ -93,7 +93,7 @@ def daily_flight_stats(staged: DataFrame, as_of: datetime | None = None) -> Data
             *delay_stats(),
         )
         .withColumn("refreshed_at", _as_of_col(as_of))
-        .orderBy(F.desc_nulls_first("flight_date"), F.desc("flight_count"))
+        .transform(lambda d: sort_desc_nulls_first(d, "flight_date", "flight_count"))
         .select(*MART_COLUMNS)
     )
 

@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.operators.ordering import sort_desc_nulls_first
 from tarmac.plans.flights import MART_COLUMNS, daily_flight_stats, stg_flights
 from tarmac.sinks.publish import publish_table
 
@@ -58,4 +59,4 @@ def merge_into_published(
     spark = batch.sparkSession
     merged = merge_daily_stats(spark.table(stored_name), batch, old_rows, as_of, tz)
     publish_table(merged, stored_name)
-    return spark.table(stored_name).orderBy(F.desc_nulls_first("flight_date"), F.desc("flight_count"))
+    return spark.table(stored_name).transform(lambda d: sort_desc_nulls_first(d, "flight_date", "flight_count"))

@@ -14,6 +14,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators.ordering import sort_desc_nulls_first
+
 from tarmac.plans.flights import REPEATABLE_AS_OF, daily_flight_stats, stg_flights_exprs
 from tarmac.plans.quality import check_suite
 from tarmac.sinks.publish import ident, layer_schema, publish_table, publish_view, register_source
@@ -57,7 +59,7 @@ def daily_refresh(
 
     checks = check_suite(spark.table(source_table), spark.table(staging), spark.table(mart))
     publish_table(checks.withColumn("checked_at", F.lit(as_of).cast("timestamp") if as_of else F.current_timestamp()), report)
-    return spark.table(mart).orderBy(F.desc_nulls_first("flight_date"), F.desc("flight_count"))
+    return spark.table(mart).transform(lambda d: sort_desc_nulls_first(d, "flight_date", "flight_count"))
 
 
 def run_stg_flights(spark: SparkSession, data_dir: str) -> DataFrame:
