@@ -211,3 +211,16 @@ def test_artifact_queries_match_oracle(spark, request, which, name):
     data_dir = request.getfixturevalue(which)
     got = getattr(docs, f"run_{name}")(spark, data_dir)
     assert_same_rows(spark_rows(got), duck_rows(duck(data_dir), read_sql(name)))
+
+
+@pytest.mark.parametrize("name", ["lineage_closure", "lineage_impact", "lineage_cycles"])
+def test_lineage_queries_match_oracle(spark, sf_mid, name):
+    got = getattr(lineage, f"run_{name}")(spark, sf_mid)
+    assert_same_rows(spark_rows(got), duck_rows(duck(sf_mid), read_sql(name)))
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_model_column_drift_matches_oracle(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    got = docs.run_model_column_drift(spark, data_dir)
+    assert_same_rows(spark_rows(got), duck_rows(duck(data_dir), read_sql("model_column_drift")))
