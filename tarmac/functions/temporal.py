@@ -88,14 +88,6 @@ def local_date_col(ts: str, tz: str = "UTC") -> Column:
     return F.expr(local_date(ts, tz))
 
 
-def local_hour_col(ts: str, tz: str = "UTC") -> Column:
-    return F.expr(local_hour(ts, tz))
-
-
-def delay_minutes_col(actual: str, scheduled: str) -> Column:
-    return F.expr(delay_minutes(actual, scheduled))
-
-
 def run_date(ts: str, tz: str = "UTC") -> str:
     """A run's start instant as ``YYYY-MM-DD`` text in ``tz``, for naming daily outputs."""
     return f"CAST({local_date(ts, tz)} AS STRING)"

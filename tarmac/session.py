@@ -51,14 +51,6 @@ def state_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable and return the state folder."""
-    root = state_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder under the state root for one run of one job."""
     suffix = uuid.uuid4().hex[:12]
