@@ -126,3 +126,19 @@ def test_properties(spark, sf_small):
     assert mart.agg(F.sum("flight_count")).first()[0] == staged.count()
     assert mart.filter(~((F.col("active_count") == 0) | (F.col("active_count") == F.col("flight_count")))).count() == 0
     assert mart.filter(F.col("avg_delay_min") > F.col("max_delay_min")).count() == 0
+
+
+def test_flagship_reads_only_three_columns(spark, sf_small):
+    plan = fl.run_daily_flight_stats(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<status:string,scheduled_departure:timestamp,actual_departure:timestamp>" in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_quality_jobs_stay_in_the_jvm(spark, sf_small):
+    from tarmac.plans import quality
+
+    for df in (quality.tag_failures(fl.read_table(spark, sf_small, "flights")),
+               quality.run_flight_version_conflicts(spark, sf_small),
+               quality.run_check_suite(spark, sf_small)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
