@@ -70,8 +70,17 @@ def round_half_away_div(x: str, d: int) -> str:
 
 
 def tenths_to_decimal(tenths: str, precision: int = 8) -> str:
-    """A count of tenths as ``decimal(precision, 1)``; out of range raises under ANSI."""
-    return f"CAST(CAST({tenths} AS DECIMAL(20,0)) / 10 AS DECIMAL({precision},1))"
+    """A count of tenths as ``decimal(precision, 1)``; a value out of range is an error.
+
+    The range is checked explicitly, so the error does not depend on the
+    session's ANSI setting (without it a decimal cast would yield NULL).
+    """
+    limit = 10**precision - 1
+    return (
+        f"CASE WHEN abs({tenths}) > {limit} "
+        f"THEN raise_error(concat('value out of decimal({precision},1) range, tenths: ', CAST({tenths} AS STRING))) "
+        f"ELSE CAST(CAST({tenths} AS DECIMAL(20,0)) / 10 AS DECIMAL({precision},1)) END"
+    )
 
 
 def delay_tenths(actual: str, scheduled: str) -> str:

@@ -142,3 +142,16 @@ def test_quality_jobs_stay_in_the_jvm(spark, sf_small):
                quality.run_check_suite(spark, sf_small)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_delay_overflow_raises_without_ansi(spark):
+    base = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    rows = [(1, "R", "Arrived", base, None, base + timedelta(minutes=10_000_000), None, None, None, None)]
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="out of decimal"):
+            fl.stg_flights(spark.createDataFrame(rows, FLIGHTS)).collect()
+        ok = [(2, "R", "Arrived", base, None, base + timedelta(minutes=9_999_999), None, None, None, None)]
+        assert fl.stg_flights(spark.createDataFrame(ok, FLIGHTS)).first().departure_delay_min == Decimal("9999999.0")
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
