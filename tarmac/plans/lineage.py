@@ -56,14 +56,19 @@ def unresolved_dependencies(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _written(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+EDGE_SCHEMA = "a string, b string"
+PAIR_SCHEMA = "u string, v string, hops int"
+
+
+def _written(df: DataFrame, path: str, schema: str) -> tuple[DataFrame, int]:
     """Write ``df`` as a table at ``path``; return it read back and its row count.
 
-    The count is observed during the write, so it costs no extra job.
+    The count is observed during the write, so it costs no extra job, and
+    the known schema spares the read-back a footer scan.
     """
     seen = Observation()
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    return df.sparkSession.read.parquet(path), seen.get["rows"]
+    return df.sparkSession.read.schema(schema).parquet(path), seen.get["rows"]
 
 
 def lineage_closure(edges: DataFrame) -> DataFrame:
@@ -74,14 +79,14 @@ def lineage_closure(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     root = fresh_path(spark, "lineage_closure")
     e, _ = _written(
-        edges.select(F.col("upstream_fqn").alias("a"), F.col("downstream_fqn").alias("b")).distinct(), f"{root}/edges"
+        edges.select(F.col("upstream_fqn").alias("a"), F.col("downstream_fqn").alias("b")).distinct(), f"{root}/edges", EDGE_SCHEMA
     )
     hops = 1
     frontier, added = _written(
-        e.select(F.col("a").alias("u"), F.col("b").alias("v"), F.lit(hops).alias("hops")), f"{root}/h{hops}"
+        e.select(F.col("a").alias("u"), F.col("b").alias("v"), F.lit(hops).alias("hops")), f"{root}/h{hops}", PAIR_SCHEMA
     )
     while added:
-        reached = spark.read.parquet(*[f"{root}/h{h}" for h in range(1, hops + 1)]).select("u", "v")
+        reached = spark.read.schema(PAIR_SCHEMA).parquet(*[f"{root}/h{h}" for h in range(1, hops + 1)]).select("u", "v")
         hops += 1
         step = (
             frontier.join(e, frontier["v"] == e["a"])
@@ -89,8 +94,8 @@ def lineage_closure(edges: DataFrame) -> DataFrame:
             .distinct()
             .join(reached, ["u", "v"], "left_anti")
         )
-        frontier, added = _written(step.withColumn("hops", F.lit(hops)), f"{root}/h{hops}")
-    out = spark.read.parquet(*[f"{root}/h{h}" for h in range(1, hops + 1)])
+        frontier, added = _written(step.withColumn("hops", F.lit(hops)), f"{root}/h{hops}", PAIR_SCHEMA)
+    out = spark.read.schema(PAIR_SCHEMA).parquet(*[f"{root}/h{h}" for h in range(1, hops + 1)])
     return out.select(
         F.col("u").alias("upstream_fqn"), F.col("v").alias("downstream_fqn"), F.col("hops").cast("int").alias("hops")
     )
