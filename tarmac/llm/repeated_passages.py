@@ -8,7 +8,7 @@ earlier document too are marked, and neighbouring ones run together into
 maximal repeats.
 
 Both look-ups send packed arrays of hashes, a row per batch of texts and
-bucket, instead of a row per word. What a batch already knows about a hash it
+bucket, instead of a row per word, and get their answers back in the same way. What a batch already knows about a hash it
 settles itself and sends once, so a passage that a third of all documents
 share adds one entry per batch to its bucket.
 """
@@ -28,6 +28,7 @@ from tarmac.llm.texts import NO_ID, WordBuffer, chunks, corpus_table, join_small
 ENTRIES_PER_BUCKET = 4_000_000
 KEY = ["doc_id", "text_id"]
 PLACES = "doc_id long, text_id long, places binary"
+ANSWERS = "part int, doc_ids binary, text_ids binary, runs binary, places binary"
 PACKED = "bucket int, doc_ids binary, text_ids binary, runs binary, places binary, keys binary, flags binary"
 
 
@@ -54,13 +55,18 @@ def _pack(docs: tuple[np.ndarray, np.ndarray], texts: np.ndarray, places: np.nda
         )
 
 
-def _by_text(docs: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
-    """(doc_id, text_id, places) per text; ``docs`` has a row of both ids per place."""
+def _by_text(docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of each text, its number of places, and all places in the texts' order; ``docs`` has both ids of each place."""
     order = np.lexsort((places, docs[:, 1], docs[:, 0]))
-    docs, places = docs[order], places[order]
-    starts = np.flatnonzero(np.concatenate([[True], (docs[1:] != docs[:-1]).any(axis=1)])) if len(docs) else []
-    for start, end in zip(starts, [*starts[1:], len(docs)], strict=False):
-        yield int(docs[start, 0]), int(docs[start, 1]), places[start:end].astype("<u4").tobytes()
+    docs = docs[order]
+    starts = np.flatnonzero(np.concatenate([[True], (docs[1:] != docs[:-1]).any(axis=1)])) if len(docs) else np.zeros(0, np.int64)
+    return docs[starts], np.diff([*starts, len(docs)]) if len(docs) else starts, places[order]
+
+
+def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Both ids and the place of every entry of a packed row."""
+    runs = np.frombuffer(row["runs"], "<u4")
+    return np.column_stack([np.repeat(np.frombuffer(row[c], np.int64), runs) for c in ("doc_ids", "text_ids")]), _from_planes(row["places"])
 
 
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
@@ -70,37 +76,45 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[t]) for c, t in zip(columns, types, strict=True)], list(names))
 
 
-def _look_up(packed: DataFrame, key_columns: int, decide: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """Bring the entries of each bucket together and return the places that ``decide`` marks, per text.
+def _look_up(packed: DataFrame, key_columns: int, parts: int, decide: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """Bring the entries of each bucket together and return the places that ``decide`` marks, a row per text.
 
     ``decide`` gets, in order of the keys, the number of each entry's key, the
     flags and the document ids. Rows without keys were settled by their batch.
     """
 
-    def work(table: pa.Table) -> pa.Table:
-        out, keys, flags, docs, places = [], [], [], [], []
-        for row in table.to_pylist():
-            runs = np.frombuffer(row["runs"], "<u4")
-            ids = np.column_stack([np.repeat(np.frombuffer(row[c], np.int64), runs) for c in ("doc_ids", "text_ids")])
-            at = _from_planes(row["places"])
+    def answer(table: pa.Table) -> pa.Table:
+        keys, flags, docs, places, marked = [], [], [], [], []
+        for row in sorted(table.to_pylist(), key=lambda row: not row["keys"]):
+            ids, at = _unpack(row)
+            docs.append(ids)
+            places.append(at)
             if row["keys"]:
                 keys.append(np.frombuffer(row["keys"], np.uint32).reshape(-1, key_columns))
                 flags.append(np.unpackbits(np.frombuffer(row["flags"], np.uint8), count=len(at)))
-                docs.append(ids)
-                places.append(at)
-            else:
-                out += _by_text(ids, at)
-        if keys:
+        owners, at = np.concatenate(docs), np.concatenate(places)
+        asked = sum(map(len, keys))
+        if asked:
             every = np.concatenate(keys)
             order = np.lexsort(every.T) if key_columns > 1 else np.argsort(every[:, 0])
-            every, owners = every[order], np.concatenate(docs)
+            every = every[order]
             number = np.cumsum(np.concatenate([[0], (every[1:] != every[:-1]).any(axis=1)]))
             marked = order[decide(number, np.concatenate(flags)[order], owners[order, 0])]
-            out += _by_text(owners[marked], np.concatenate(places)[marked])
-        return pa.Table.from_batches([_batch(out, PLACES)])
+        found = np.concatenate([marked, np.arange(asked, len(at))]).astype(np.int64)
+        texts, counts, at = _by_text(owners[found], at[found])
+        part = (texts[:, 1] % parts).astype(np.int64)
+        none = np.zeros((len(at), 0), np.uint32)
+        own = np.repeat(np.arange(len(texts)), counts)
+        rows = [row[:5] for row in _pack((texts[:, 0], texts[:, 1]), own, at, part[own], none, np.zeros(len(at), bool))] if len(at) else []
+        return pa.Table.from_batches([_batch(rows, ANSWERS)])
+
+    def gather(table: pa.Table) -> pa.Table:
+        docs, places = (np.concatenate(x) for x in zip(*map(_unpack, table.to_pylist()), strict=True))
+        texts, counts, at = _by_text(docs, places)
+        cut = np.split(at.astype("<u4"), np.cumsum(counts)[:-1])
+        return pa.Table.from_batches([_batch([(int(a), int(b), c.tobytes()) for (a, b), c in zip(texts, cut, strict=True)], PLACES)])
 
-    found = packed.groupBy("bucket").applyInArrow(work, PLACES)
-    return found.groupBy(*KEY).agg(F.array_join(F.transform(F.collect_list("places"), F.hex), "").alias("places")).withColumn("places", F.unhex("places"))
+    return packed.groupBy("bucket").applyInArrow(answer, ANSWERS).groupBy("part").applyInArrow(gather, PLACES)
 
 
 def _texts(batch: pa.RecordBatch, raw: list[bytes]) -> tuple[WordBuffer, tuple[np.ndarray, np.ndarray]]:
@@ -140,7 +154,7 @@ def find_anchors(docs: DataFrame, window: int, buckets: int) -> DataFrame:
     def shared(number: np.ndarray, blocks: np.ndarray, _: np.ndarray) -> np.ndarray:
         return (np.bincount(number)[number] > 1) & (np.bincount(number, blocks)[number] > 0)
 
-    return _look_up(docs.mapInArrow(work, PACKED), 1, shared)
+    return _look_up(docs.mapInArrow(work, PACKED), 1, buckets, shared)
 
 
 def extend_anchors(docs: DataFrame, window: int, buckets: int) -> DataFrame:
@@ -178,7 +192,7 @@ def extend_anchors(docs: DataFrame, window: int, buckets: int) -> DataFrame:
         starts = np.flatnonzero(np.concatenate([[True], number[1:] != number[:-1]]))
         return owners > np.minimum.reduceat(owners, starts)[number]
 
-    return _look_up(docs.mapInArrow(work, PACKED), 4, repeated)
+    return _look_up(docs.mapInArrow(work, PACKED), 4, buckets, repeated)
 
 
 def _kept(texts: list[list[bytes]]) -> list[str]:
@@ -213,9 +227,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_column: str =
     copies = staged(long.join(first, "sha256").filter("doc_id > first_id").select(*KEY).distinct(), "copied_texts")
     buckets = max(1, (described.agg(F.sum("n_words")).first()[0] or 0) // ENTRIES_PER_BUCKET)
 
-    anchors = staged(find_anchors(join_small(rows, copies, KEY, "left_anti"), window, buckets), "anchors")
-    anchored = join_small(rows, anchors, KEY, "inner", "length(places) + 32")
-    repeats = staged(extend_anchors(anchored, window, buckets), "repeats")
+    # The texts are shuffled once, to meet their anchors; few of them have any.
+    anchors = find_anchors(join_small(rows, copies, KEY, "left_anti"), window, buckets)
+    anchored = staged(rows.join(anchors, KEY), "anchored_texts")
+    repeats = extend_anchors(anchored, window, buckets)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,7 +249,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_column: str =
                 [*(batch.column(c) for c in KEY), pa.array(removed, pa.int64()), pa.array(_kept(kept), pa.string()), texts], [*KEY, "removed", "kept_sha256", "kept"]
             )
 
-    changed = join_small(rows, repeats, KEY, "inner", "length(places) + 32").mapInArrow(cut, "doc_id long, text_id long, removed long, kept_sha256 string, kept string")
+    changed = anchored.drop("places").join(repeats, KEY).mapInArrow(cut, "doc_id long, text_id long, removed long, kept_sha256 string, kept string")
     gone = copies.withColumns({"removed": F.lit(-1).cast("long"), "kept_sha256": F.sha2(F.lit("").cast("binary"), 256), "kept": F.lit("")})
     # Rows that repeat an id and its text have one result between them.
     results = changed.dropDuplicates(KEY).unionByName(gone)

@@ -40,14 +40,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_small(left: DataFrame, right: DataFrame, on: str | list[str], how: str, row_bytes: str = "16", most_bytes: int = 32_000_000) -> DataFrame:
-    """Join to a staged table, broadcast only while it is small.
+def join_small(left: DataFrame, right: DataFrame, on: str | list[str], how: str, most_rows: int = 2_000_000) -> DataFrame:
+    """Join to a staged table of ids, broadcast only while it has at most ``most_rows`` rows.
 
-    ``row_bytes`` is an SQL expression for the size of a row. Beyond
-    ``most_bytes`` in all, both sides are shuffled, as adaptive execution plans.
+    Beyond that both sides are shuffled, as adaptive execution plans.
     """
-    total = right.agg(F.sum(F.expr(row_bytes).cast("long"))).first()[0] or 0
-    return left.join(F.broadcast(right) if total <= most_bytes else right, on, how)
+    return left.join(F.broadcast(right) if right.count() <= most_rows else right, on, how)
 
 
 def crc_fold(id_column: str, folds: int) -> F.Column:
