@@ -188,8 +188,9 @@ def find_benchmark_passages(
     sizes = {r["words"]: r["n"] for r in rows.groupBy("words").agg(F.sum(F.size("shingles")).alias("n")).collect()}
     known = _shingle_filter(rows, sum(sizes.values()))
     windows = _block_keys(_windows(docs, sorted(sizes), known, similarity), 0)
-    listed = _block_keys(rows.withColumnsRenamed({"bits": "item_bits", "shingles": "item_shingles"}).withColumn("bits", F.col("item_bits")), RADIUS // BLOCKS)
-    near = windows.join(listed.drop("bits"), ["key", "words"]).filter(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS)
+    listed = _block_keys(rows.select("item_id", "words", "bits"), RADIUS // BLOCKS).withColumnRenamed("bits", "item_bits")
+    near = windows.join(listed, ["key", "words"]).filter(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS)
+    near = near.join(rows.select("item_id", F.col("bits").alias("item_bits"), F.col("shingles").alias("item_shingles")), ["item_id", "item_bits"])
     common = F.size(F.array_intersect("shingles", "item_shingles"))
     near = near.withColumn("similarity", common / (F.size("shingles") + F.size("item_shingles") - common)).filter(F.col("similarity") >= similarity)
     best = near.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("before"), "words")).alias("best"))

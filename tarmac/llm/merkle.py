@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.texts import corpus_table, utf8
+from tarmac.llm.texts import chunks, corpus_table, utf8
 
 LONGEST = 96  # bytes of a paragraph
 ROOT_DIGITS, SECTION_DIGITS, PARAGRAPH_DIGITS = 32, 8, 6
@@ -153,9 +153,9 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, texts in chunks(batches):
             rows = []
-            for raw, following in zip(utf8(batch.column("text")), utf8(batch.column("next_text")), strict=True):
+            for raw, following in zip(texts, utf8(batch.column("next_text")), strict=True):
                 text, after = raw.decode("utf-8", "replace"), following.decode("utf-8", "replace")
                 changed = len(text) // 3
                 edited = (text[: len(text) - changed] + after[:changed]).encode()

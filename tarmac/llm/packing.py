@@ -23,7 +23,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.texts import corpus_table, staged, utf8
+from tarmac.llm.texts import chunks, corpus_table, staged
 
 # How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,9 +51,9 @@ def token_pieces(
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens=END_OF_TEXT).encode
-        for batch in batches:
+        for batch, texts in chunks(batches):
             rows, numbers, starts, lengths, sums = [], [], [], [], []
-            for row, text in enumerate(utf8(batch.column("text"))):
+            for row, text in enumerate(texts):
                 ids = np.array([*encode(text.decode("utf-8", "replace"), allowed_special="all"), separator], "<u4")
                 cuts = [0, *range(len(ids) % length or length, len(ids) + 1, length)] if len(ids) > length else [0, len(ids)]
                 for number, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):

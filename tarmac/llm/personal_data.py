@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.labelled import sigmoid
-from tarmac.llm.texts import corpus_table, utf8
+from tarmac.llm.texts import chunks, corpus_table, utf8
 
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
@@ -345,8 +345,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None, id_column: str
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = find_spans([t.decode("utf-8", "replace") for t in utf8(batch.column("text"))], shared.value)
+        for batch, texts in chunks(batches):
+            found = find_spans([t.decode("utf-8", "replace") for t in texts], shared.value)
             columns = [[",".join(f"{kind}:{a}:{b}" for kind, a, b in pair[i]) for pair in found] for i in range(2)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, pa.string()) for c in columns)], ["doc_id", "base_spans", "spans"])
 
@@ -371,7 +371,7 @@ def mask_personal_data(docs: DataFrame, model: SpanModel | None, text_column: st
         return "".join([*parts, text[at:]])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, _ in chunks(batches, text_column):
             column = batch.schema.get_field_index(text_column)
             texts = batch.column(column).to_pylist()
             found = find_spans([t or "" for t in texts], shared.value)
