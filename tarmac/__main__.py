@@ -3,9 +3,9 @@
 Each job runs once and exits non-zero on failure, so any scheduler can call
 it; the session comes from ``spark-submit`` or the environment.
 
-  daily-refresh  --source PATH [--target public] [--as-of ISO] [--tz UTC] [--enforce-checks]
+  daily-refresh  --source PATH [--target public] [--as-of ISO] [--tz UTC] [--report-only]
   catalog-sync   --data-dir DIR [--target catalog]
-  dump-load      --data-dir DIR [--target restored]
+  dump-load      --data-dir DIR | --dump PATH...  [--target restored]
 """
 
 from __future__ import annotations
@@ -33,14 +33,16 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--target", default="public", help="base schema; layers go to <target>_staging and _marts")
     refresh.add_argument("--as-of", default=None, help="build instant (ISO 8601); default: now")
     refresh.add_argument("--tz", default="UTC", help="zone of flight dates and hours")
-    refresh.add_argument("--enforce-checks", action="store_true", help="exit non-zero when a check fails")
+    refresh.add_argument("--report-only", action="store_true", help="write failing checks to the report without failing the run")
 
     sync = jobs.add_parser("catalog-sync", help="merge a fresh snapshot and build artifacts into the catalog")
     sync.add_argument("--data-dir", required=True, help="folder with the system-table exports and artifacts")
     sync.add_argument("--target", default="catalog")
 
     load = jobs.add_parser("dump-load", help="restore the COPY blocks of dump files")
-    load.add_argument("--data-dir", required=True, help="folder with the numbered dump lines")
+    source = load.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data-dir", help="folder with the numbered dump lines")
+    source.add_argument("--dump", nargs="+", help="dump files or folders of them, plain or gzipped")
     load.add_argument("--target", default="restored")
 
     args = parser.parse_args(argv)
@@ -52,17 +54,20 @@ def main(argv: list[str] | None = None) -> int:
         from tarmac.sinks.publish import layer_schema
 
         daily_refresh(spark, args.source, args.target, _instant(args.as_of) or datetime.now(timezone.utc), args.tz)
-        if args.enforce_checks:
+        if not args.report_only:
             enforce(spark.table(f"{layer_schema(args.target, 'marts')}.check_report"))
     elif args.job == "catalog-sync":
         from tarmac.plans.catalog import run_catalog_sync
 
         run_catalog_sync(spark, args.data_dir, args.target)
     elif args.job == "dump-load":
-        from tarmac.plans.dumps import dump_load
+        from tarmac.plans.dumps import dump_load, load_dump_files
         from tarmac.sources.tables import read_table
 
-        dump_load(read_table(spark, args.data_dir, "dump_lines"), args.target)
+        if args.dump:
+            load_dump_files(spark, args.dump, args.target)
+        else:
+            dump_load(read_table(spark, args.data_dir, "dump_lines"), args.target)
     return 0
 
 

@@ -18,13 +18,25 @@ from pyspark.sql import functions as F
 OBJECT = "map<string,variant>"
 
 
+def is_json_object(doc: Column) -> Column:
+    """True when ``doc`` is one well-formed JSON object and nothing else.
+
+    The key scan alone stops at the end of the first object. As the only
+    element of an array and the only value of a wrapping object, the text
+    can't be followed by anything.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1
+    wrapped = F.json_object_keys(F.concat(F.lit('{"w":'), doc, F.lit("}"))) == F.array(F.lit("w"))
+    return F.coalesce(F.json_object_keys(doc).isNotNull() & alone & wrapped, F.lit(False))
+
+
 def json_text(doc: Column, key: str) -> Column:
     """A top-level field as text; NULL when absent, JSON null, or ``doc`` is not an object.
 
     Strings come back unescaped; numbers, booleans, objects and arrays as
     their JSON text.
     """
-    return F.get_json_object(doc, f"$.{key}")
+    return F.when(is_json_object(doc), F.get_json_object(doc, f"$.{key}"))
 
 
 def json_path_text(doc: Column, path: Sequence[str]) -> Column:

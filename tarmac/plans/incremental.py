@@ -2,10 +2,8 @@
 
 Only the (flight_date, status) groups that the batch touches are rebuilt;
 all other stored rows are carried over untouched, refreshed_at included.
-The touched keys are few (days times statuses), so the planner broadcasts
-them into a semi-join over the old rows; with old rows stored partitioned
-by flight_date, that semi-join also prunes partitions at run time, so the
-rebuild reads only the touched days.
+Old rows are read once and aggregated where they lie; only the groups' sums are
+shuffled, however many rows one status holds, and untouched groups then drop.
 """
 
 from __future__ import annotations
@@ -42,9 +40,8 @@ def merge_daily_stats(
     """
     new_staged = stg_flights(batch, tz)
     touched = new_staged.select(*KEYS).distinct()
-    old_staged = stg_flights(old_rows, tz)
-    old_touched = old_staged.join(touched, _same_keys(old_staged, touched), "left_semi")
-    rebuilt = daily_flight_stats(old_touched.unionByName(new_staged), as_of)
+    every = daily_flight_stats(stg_flights(old_rows, tz).unionByName(new_staged), as_of)
+    rebuilt = every.join(touched, _same_keys(every, touched), "left_semi")
     kept = stored.join(touched, _same_keys(stored, touched), "left_anti")
     return kept.select(*MART_COLUMNS).unionByName(rebuilt.select(*MART_COLUMNS))
 

@@ -42,10 +42,13 @@ def daily_refresh(
     spark: SparkSession,
     source: str,
     target: str = "public",
-    as_of: datetime | None = REPEATABLE_AS_OF,
+    as_of: datetime | None = None,
     tz: str = "UTC",
 ) -> DataFrame:
-    """Run the daily build over the flights at ``source``; returns the published mart."""
+    """Run the daily build over the flights at ``source``; returns the published mart.
+
+    The build is stamped ``as_of``, or the current instant without one.
+    """
     staging = publish_staging(spark, source, target, tz)
     source_table = f"{layer_schema(target, 'source')}.flights"
     mart = f"{layer_schema(target, 'marts')}.daily_flight_stats"
@@ -68,4 +71,4 @@ def run_stg_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_refresh(spark, table_location(data_dir, "flights"))
+    return daily_refresh(spark, table_location(data_dir, "flights"), as_of=REPEATABLE_AS_OF)

@@ -1,9 +1,9 @@
 """Session construction and the shared state folder.
 
 Jobs that cut lineage or keep streaming state write under the folder the
-cluster names in ``spark.checkpoint.dir``. A session that leaves it unset
-(a laptop, a unit test) gets a folder beside the warehouse instead, never a
-machine-local temporary folder.
+cluster names in ``spark.checkpoint.dir``. A local session may leave it unset
+and gets a folder beside the warehouse; on a cluster that would be a disk of
+each machine's own, so it is an error there.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    # State by flight id outgrows the heap, so streams keep it on disk.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -45,6 +47,8 @@ def state_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_tarmac_state"
         spark.sparkContext.setCheckpointDir(root)

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions.jsondoc import is_json_object
+
 MANIFEST = "manifest"
 CATALOG = "catalog"
 
@@ -29,11 +31,6 @@ CATALOG_NODE = (
 )
 
 
-def is_json_object(body: Column) -> Column:
-    """True when ``body`` is a well-formed JSON object (keys are scanned, nothing is built)."""
-    return F.json_object_keys(body).isNotNull()
-
-
 def valid_artifacts(artifacts: DataFrame, kind: str) -> DataFrame:
     """Artifacts of one kind whose body is a single JSON object."""
     return artifacts.filter((F.col("artifact_kind") == kind) & is_json_object(F.col("body")))

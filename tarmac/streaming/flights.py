@@ -176,7 +176,8 @@ def read_repeated_ids(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def _source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flight_stream(spark, data_dir, file_glob="flights.parquet")
+    # A pattern that only the table's own name fits: streams take one for a single file as well as for a folder of part files.
+    return flight_stream(spark, f"{data_dir.rstrip('/')}/flights.parque[t]")
 
 
 def run_streaming_stg_flights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 import plain_readers as ref
-from conftest import assert_same_rows, duck, duck_rows, norm, read_sql, spark_rows
+from row_helpers import assert_same_rows, duck, duck_rows, norm, read_sql, spark_rows
 from pyspark.sql import functions as F
 
 from tarmac.functions.numeric import pretty_size

@@ -2,7 +2,7 @@ from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
-from conftest import assert_same_rows, duck, duck_rows, read_sql, spark_rows
+from row_helpers import assert_same_rows, duck, duck_rows, read_sql, spark_rows
 from pyspark.sql import functions as F
 
 from tarmac.plans import flights as fl

@@ -1,7 +1,7 @@
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
-from conftest import spark_rows
+from row_helpers import spark_rows
 from pyspark.sql import functions as F
 
 from tarmac.plans import flights as fl

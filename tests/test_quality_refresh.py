@@ -2,7 +2,7 @@ import math
 from datetime import datetime, timezone
 
 import pytest
-from conftest import assert_same_rows, duck, duck_rows, read_sql, spark_rows
+from row_helpers import assert_same_rows, duck, duck_rows, read_sql, spark_rows
 from pyspark.sql import functions as F
 
 from tarmac.plans import approx, quality, refresh

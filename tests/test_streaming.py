@@ -2,7 +2,7 @@ import shutil
 from collections import Counter
 
 import pytest
-from conftest import spark_rows
+from row_helpers import spark_rows
 from pyspark.sql import functions as F
 
 from tarmac.plans import flights as fl
@@ -91,7 +91,16 @@ def test_streaming_jobs_over_table(spark, sf_small, job, batch):
 
 
 def test_streaming_daily_stats_matches_oracle(spark, sf_small):
-    from conftest import assert_same_rows, duck, duck_rows, read_sql
+    from row_helpers import assert_same_rows, duck, duck_rows, read_sql
 
     got = spark_rows(sf.run_streaming_daily_flight_stats(spark, sf_small))
     assert_same_rows(got, duck_rows(duck(sf_small), read_sql("running_daily_flight_stats")))
+
+
+def test_jobs_read_a_table_stored_as_a_folder(spark, split_source, odd_dir, tmp_path):
+    folder = tmp_path / "flights.parquet"
+    folder.mkdir()
+    for i, file in enumerate(split_source):
+        shutil.copy(file, folder / f"part-{i}.parquet")
+    got = Counter(spark_rows(sf.run_streaming_stg_flights(spark, str(tmp_path))))
+    assert got == Counter(spark_rows(fl.run_stg_flights(spark, odd_dir)))

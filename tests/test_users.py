@@ -96,7 +96,7 @@ def test_json_set_edges(spark):
 
 
 def test_user_queries_match_oracle(spark, odd_dir, sf_mid):
-    from conftest import assert_same_rows, duck, duck_rows, read_sql, spark_rows
+    from row_helpers import assert_same_rows, duck, duck_rows, read_sql, spark_rows
 
     for d in (odd_dir, sf_mid):
         for name in ("user_names", "user_auth_summary"):
