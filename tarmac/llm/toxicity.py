@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.labelled import fit_logistic, labelled_sample, sigmoid
-from tarmac.llm.texts import corpus_table, crc_fold, plain_words, utf8
+from tarmac.llm.texts import corpus_table, crc_fold, plain_words, staged, utf8
 
 DISCOUNT = 0.75
 PASSAGE_WORDS = (8, 25)
@@ -33,12 +33,11 @@ class ToxicityModel:
     """Log-likelihood differences (toxic minus ordinary) by word and by word pair.
 
     ``words`` numbers the vocabulary from 1; 0 stands for every other word.
-    A pair that isn't listed has ``before[first] + alone[second]``.
+    A pair that isn't listed has the difference of its second word.
     """
 
     words: dict[bytes, int]
     alone: np.ndarray
-    before: np.ndarray
     pairs: np.ndarray
     paired: np.ndarray
     weights: np.ndarray
@@ -50,7 +49,7 @@ class ToxicityModel:
         if len(ids) == 1:
             return [0.0] * (1 + len(PASSAGE_WORDS))
         first, second = ids[:-1], ids[1:]
-        gain = self.before[first] + self.alone[second]
+        gain = self.alone[second]
         if len(self.pairs):
             codes = first * len(self.alone) + second
             at = np.minimum(np.searchsorted(self.pairs, codes), len(self.pairs) - 1)
@@ -119,33 +118,41 @@ def learn_toxicity(
         contexts[row["word"]] = row["count"]
     shared = (contexts + 1) / (contexts + 1).sum()
 
-    table = _pair_counts(counted, words).groupBy("label", "pair").agg(F.sum("n").alias("n")).toPandas()
-    pairs = np.unique(table["pair"].to_numpy())
-    n = np.zeros((2, len(pairs)))
-    n[table["label"], np.searchsorted(pairs, table["pair"].to_numpy())] = table["n"]
+    # Sums by word and the frequent pairs are all that the driver sees, not every pair.
+    table = staged(_pair_counts(counted, words).groupBy("label", "pair").agg(F.sum("n").alias("n")), "class_pairs")
+    sides = {"first": F.expr(f"pair div {size}"), "second": F.expr(f"pair % {size}")}
+    sums = {side: _dense(table.groupBy("label", word.alias("word")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")), size) for side, word in sides.items()}
+    by_label = [F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0)).alias(f"n{label}") for label in (0, 1)]
+    often = table.groupBy("pair").agg(*by_label).filter(F.col("n0") + F.col("n1") >= min_pairs).orderBy("pair").toArrow()
+    pairs = often["pair"].to_numpy()
     first, second = pairs // size, pairs % size
 
-    by_word, weight, log_pair = [], [], []
-    for counts in n:
-        single = np.bincount(second, counts, size)
+    by_word, log_pair = [], []
+    for label in (0, 1):
+        single, (total, kinds) = sums["second"][label, 0], sums["first"][label]
         left_over = DISCOUNT * np.count_nonzero(single) / single.sum()
         alone = np.maximum(single - DISCOUNT, 0) / single.sum() + left_over * shared
-        total = np.bincount(first, counts, size)
-        kinds = np.bincount(first, counts > 0, size)
         backoff = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-        pair = np.maximum(counts - DISCOUNT, 0) / np.maximum(total[first], 1) + backoff[first] * alone[second]
+        pair = np.maximum(often[f"n{label}"].to_numpy() - DISCOUNT, 0) / np.maximum(total[first], 1) + backoff[first] * alone[second]
         by_word.append(np.log(alone))
-        weight.append(np.log(backoff))
         log_pair.append(np.log(pair))
-    often = n.sum(axis=0) >= min_pairs
     model = ToxicityModel(
-        words, by_word[1] - by_word[0], np.zeros(size), pairs[often], (log_pair[1] - log_pair[0])[often], np.zeros(2 + len(PASSAGE_WORDS))
+        words, by_word[1] - by_word[0], pairs, log_pair[1] - log_pair[0], np.zeros(2 + len(PASSAGE_WORDS))
     )
     evidence = _evidence(kept, model).toPandas()
     model.weights = fit_logistic(np.array(evidence["evidence"].tolist()), evidence["label"].to_numpy())
     return model
 
 
+def _dense(counts: DataFrame, size: int) -> np.ndarray:
+    """(label, word, n, kinds) rows as an array: label, then n or kinds, then word."""
+    rows = counts.toArrow()
+    out = np.zeros((2, 2, size))
+    for column, name in enumerate(("n", "kinds")):
+        out[rows["label"].to_numpy(), column, rows["word"].to_numpy()] = rows[name].to_numpy()
+    return out
+
+
 def _evidence(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
