@@ -24,10 +24,12 @@ from tarmac.llm.texts import chunks, corpus_table, utf8
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+NAME_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A span of any kind holds one of these, so text far from them needs no decoding.
 MARKS = re.compile(r"[0-9@]")
 
@@ -49,16 +51,33 @@ def passes(kind: str, found: str) -> bool:
     if kind == "email":
         return True
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in found.split(".")))
     digits = re.sub("[^0-9]", "", found)
     return 12 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
 
 
+def email_places(text: str) -> Iterator[tuple[int, int]]:
+    """Places of all e-mail addresses, read from the at signs so that long runs of letters cost one look each."""
+    free = 0
+    for domain in DOMAIN.finditer(text):
+        start = domain.start()
+        while start > free and text[start - 1] in NAME_CHARACTERS:
+            start -= 1
+        if start < domain.start():
+            free = domain.end()
+            yield start, free
+
+
+def places(kind: str, text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost places of a kind's format that don't overlap, whether or not they pass its check."""
+    return email_places(text) if kind == "email" else (m.span() for m in PATTERNS[kind].finditer(text))
+
+
 def format_spans(text: str) -> list[Span]:
     """Spans found by format and check, by start and then by kind."""
     if not MARKS.search(text):
         return []
-    found = [(m.start(), i, m.end()) for i, kind in enumerate(KINDS) if kind != "email" or "@" in text for m in PATTERNS[kind].finditer(text) if passes(kind, m[0])]
+    found = [(start, i, end) for i, kind in enumerate(KINDS) for start, end in places(kind, text) if passes(kind, text[start:end])]
     return [(KINDS[i], start, end) for start, i, end in sorted(found)]
 
 

@@ -18,7 +18,7 @@ from tarmac.llm.archive import export_warc, page_records, read_archive, write_ar
 from tarmac.llm.language import identify_languages, learn_languages, run_language_id
 from tarmac.llm.merkle import compare_with_edits, edits, fingerprint, fingerprint_documents, likeness
 from tarmac.llm.packing import load_tokenizer_ranks, pack_documents, plan_sequences
-from tarmac.llm.personal_data import find_personal_data, find_spans, format_spans, learn_spans, mask_personal_data
+from tarmac.llm.personal_data import PATTERNS, find_personal_data, find_spans, format_spans, learn_spans, mask_personal_data, places
 from tarmac.llm.quality import learn_quality, run_quality, score_quality
 from tarmac.llm.toxicity import learn_toxicity, run_toxicity, score_toxicity
 
@@ -139,6 +139,17 @@ def test_formats():
     assert format_spans("") == []
 
 
+def test_formats_are_found_where_plain_patterns_find_them():
+    rng = random.Random(4)
+    plain = PATTERNS | {"ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")}
+    for _ in range(20_000):
+        text = "".join(rng.choice("a@.@1_ -+.b2") for _ in range(rng.randint(0, 25)))
+        for kind, pattern in plain.items():
+            assert list(places(kind, text)) == [m.span() for m in pattern.finditer(text)]
+    # Long runs without a break take one look each.
+    assert format_spans("a" * 1_000_000 + "@ " + "1" * 1_000_000 + " " + "0" * 9000 + ".0.0.1") == [("ip", 2_000_003, 2_009_009)]
+
+
 def test_personal_data(spark, sf_mid, odd, none):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
     model = learn_spans(docs)
