@@ -105,6 +105,18 @@ FILE_LISTING = T.StructType(
     ]
 )
 
+FLIGHT_LOADS = T.StructType(
+    [
+        T.StructField("row_id", T.LongType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("flight_id", T.LongType()),
+        T.StructField("route_no", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("scheduled_departure", T.TimestampType()),
+        T.StructField("actual_departure", T.TimestampType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "flights": FLIGHTS,
     "namespaces": NAMESPACES,
@@ -115,6 +127,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "user_entity": USER_ENTITY,
     "dump_lines": DUMP_LINES,
     "file_listing": FILE_LISTING,
+    "flight_loads": FLIGHT_LOADS,
 }
 
 # The seven flight columns a staged row carries over from its source row.

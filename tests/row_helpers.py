@@ -18,6 +18,7 @@ TABLES = [
     "user_entity",
     "dump_lines",
     "file_listing",
+    "flight_loads",
 ]
 
 
