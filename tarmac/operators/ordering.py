@@ -32,33 +32,17 @@ def top_k_by_group_max(
 ) -> DataFrame:
     """Top ``k`` keys by their largest ``value``, exactly, without grouping every key.
 
-    Grouping all rows by ``key`` would shuffle the whole table. Instead a
-    lower bound ``L`` on the k-th largest group maximum is found: every key
-    in the answer has a row with ``value >= L``, so only those rows are
-    grouped. The fast path takes the top ``8k`` rows (a bounded collect);
-    if hot keys fill them with fewer than ``k`` distinct keys, ``L`` is
-    lowered along approximate quantiles and checked with a distributed
-    distinct count, so only numbers ever reach the driver. The bound is
-    verified exactly, so the approximation only affects how many rows
-    survive the filter, never the answer. Returns at most ``k`` rows.
+    Grouping all rows by ``key`` would shuffle the whole table. The top ``8k``
+    rows (a bounded collect) usually hold ``k`` keys; the k-th largest of
+    these keys' maxima is then a lower bound for the answer, and only rows
+    that reach it are grouped. If a hot key fills the top rows, all rows are
+    grouped, combined before the shuffle. Returns at most ``k`` rows.
     """
     base = df.select(key, value).filter(F.col(key).isNotNull() & F.col(value).isNotNull())
-    top_rows = base.orderBy(F.desc(value)).limit(8 * k).collect()
     best: dict = {}
-    for row in top_rows:
+    for row in base.orderBy(F.desc(value)).limit(8 * k).collect():
         best.setdefault(row[0], row[1])
-    bound = None
-    if len(best) >= k:
-        bound = F.lit(sorted(best.values(), reverse=True)[k - 1])
-    elif len(top_rows) == 8 * k:
-        total = base.count()
-        fraction = 8.0 * k / max(total, 1)
-        while fraction < 1.0 and bound is None:
-            fraction = min(1.0, fraction * 8)
-            cut = base.approxQuantile(value, [1.0 - fraction], 0.001)[0]
-            above = base.filter(F.col(value) >= F.lit(cut))
-            if above.select(key).distinct().count() >= k:
-                bound = F.lit(cut)
+    bound = F.lit(sorted(best.values(), reverse=True)[k - 1]) if len(best) >= k else None
     candidates = base if bound is None else base.filter(F.col(value) >= bound)
     grouped = candidates.groupBy(key).agg(F.max(value).alias(value))
     key_order = F.asc(key) if tiebreak_ascending_key else F.desc(key)

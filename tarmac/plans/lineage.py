@@ -20,6 +20,7 @@ from tarmac.sources.artifacts import manifest_nodes, resolved_fqn
 from tarmac.sources.tables import read_table
 
 EDGE_NODE_TYPES = ["model", "source"]
+PERSONAL_TAG = "PII.Sensitive"
 
 
 def lineage_edges(nodes: DataFrame, cfg: SyncConfig = DEFAULT_SYNC) -> DataFrame:
@@ -71,10 +72,12 @@ def _written(df: DataFrame, path: str, schema: str) -> tuple[DataFrame, int]:
     return df.sparkSession.read.schema(schema).parquet(path), seen.get["rows"]
 
 
-def lineage_closure(edges: DataFrame) -> DataFrame:
+def lineage_closure(edges: DataFrame, origins: DataFrame | None = None) -> DataFrame:
     """Every pair joined by a directed path, with the shortest number of hops.
 
     A node on a cycle pairs with itself at the length of its shortest cycle.
+    With ``origins`` (a column ``fqn``), only pairs that start at one of them
+    are built.
     """
     spark = edges.sparkSession
     root = fresh_path(spark, "lineage_closure")
@@ -82,8 +85,9 @@ def lineage_closure(edges: DataFrame) -> DataFrame:
         edges.select(F.col("upstream_fqn").alias("a"), F.col("downstream_fqn").alias("b")).distinct(), f"{root}/edges", EDGE_SCHEMA
     )
     hops = 1
+    first = e if origins is None else e.join(origins.select(F.col("fqn").alias("a")), "a", "left_semi")
     frontier, added = _written(
-        e.select(F.col("a").alias("u"), F.col("b").alias("v"), F.lit(hops).alias("hops")), f"{root}/h{hops}", PAIR_SCHEMA
+        first.select(F.col("a").alias("u"), F.col("b").alias("v"), F.lit(hops).alias("hops")), f"{root}/h{hops}", PAIR_SCHEMA
     )
     while added:
         reached = spark.read.schema(PAIR_SCHEMA).parquet(*[f"{root}/h{h}" for h in range(1, hops + 1)]).select("u", "v")
@@ -111,6 +115,27 @@ def lineage_impact(closure: DataFrame) -> DataFrame:
     )
 
 
+def cyclic_core(edges: DataFrame) -> DataFrame:
+    """The edges left after removing, again and again, those that can't lie on a cycle.
+
+    An edge goes when nothing leads to its start or nothing leaves its end.
+    Only cycles and the paths between them remain, so the closure of the
+    result holds every pair that is reachable both ways, and few others.
+    """
+    root = fresh_path(edges.sparkSession, "cyclic_core")
+    kept, count = _written(
+        edges.select(F.col("upstream_fqn").alias("a"), F.col("downstream_fqn").alias("b")).distinct(), f"{root}/0", EDGE_SCHEMA
+    )
+    before, step = -1, 0
+    while count and count != before:
+        before, step = count, step + 1
+        inner = kept.join(kept.select(F.col("b").alias("a")), "a", "left_semi").join(
+            kept.select(F.col("a").alias("b")), "b", "left_semi"
+        )
+        kept, count = _written(inner.select("a", "b"), f"{root}/{step}", EDGE_SCHEMA)
+    return kept.select(F.col("a").alias("upstream_fqn"), F.col("b").alias("downstream_fqn"))
+
+
 def lineage_cycles(closure: DataFrame) -> DataFrame:
     """Nodes on a directed cycle, with their strongly connected group.
 
@@ -125,6 +150,38 @@ def lineage_cycles(closure: DataFrame) -> DataFrame:
     )
 
 
+def marked_personal(nodes: DataFrame, entities: DataFrame, cfg: SyncConfig = DEFAULT_SYNC) -> DataFrame:
+    """Distinct ``fqn`` of everything declared or tagged as holding personal data.
+
+    A model or source node declares it with the meta value ``contains_pii``;
+    a live catalog entity carries the tag ``PII.Sensitive``.
+    """
+    declared = nodes.filter(
+        F.col("resource_type").isin(list(cfg.node_types)) & (F.lower(F.try_element_at("meta", F.lit("contains_pii"))) == "true")
+    ).select(resolved_fqn(cfg.service).alias("fqn"))
+    tagged = entities.filter(~F.col("deleted") & F.array_contains("tags", PERSONAL_TAG)).select("fqn")
+    return declared.unionByName(tagged).filter("fqn is not null").distinct()
+
+
+def personal_data_exposure(edges: DataFrame, marked: DataFrame) -> DataFrame:
+    """Models that draw on marked data, directly or through others.
+
+    Per model: whether it is marked itself, how many other marked nodes lead
+    to it and the fewest hops to one. Paths are followed from marked nodes
+    only, so the work depends on what they reach, not on the whole graph.
+    """
+    marked, _ = _written(marked.select("fqn").distinct(), fresh_path(edges.sparkSession, "marked"), "fqn string")
+    found = (
+        lineage_closure(edges, marked)
+        .filter("upstream_fqn <> downstream_fqn")
+        .groupBy(F.col("downstream_fqn").alias("fqn"))
+        .agg(F.count("*").alias("n_origins"), F.min("hops").alias("min_hops"))
+    )
+    return found.join(marked.withColumn("marked", F.lit(True)), "fqn", "left").select(
+        "fqn", F.coalesce("marked", F.lit(False)).alias("marked"), "n_origins", "min_hops"
+    )
+
+
 def _latest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest_nodes(read_table(spark, data_dir, "artifacts"), latest_only=True)
 
@@ -142,8 +199,13 @@ def run_lineage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_lineage_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lineage_cycles(run_lineage_closure(spark, data_dir))
+    return lineage_cycles(lineage_closure(cyclic_core(run_lineage_edges(spark, data_dir))))
 
 
 def run_unresolved_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return unresolved_dependencies(_latest_nodes(spark, data_dir))
+
+
+def run_personal_data_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    nodes = _latest_nodes(spark, data_dir)
+    return personal_data_exposure(lineage_edges(nodes), marked_personal(nodes, read_table(spark, data_dir, "catalog_entities")))

@@ -1,3 +1,4 @@
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.numeric import pretty_size
 from tarmac.plans import catalog, docs, inventory, lineage
-from tarmac.sources.tables import CATALOG_ENTITIES
+from tarmac.sources.tables import CATALOG_ENTITIES, read_table
 
 
 @pytest.mark.parametrize(
@@ -224,3 +225,59 @@ def test_model_column_drift_matches_oracle(spark, request, which):
     data_dir = request.getfixturevalue(which)
     got = docs.run_model_column_drift(spark, data_dir)
     assert_same_rows(spark_rows(got), duck_rows(duck(data_dir), read_sql("model_column_drift")))
+
+
+def test_personal_data_exposure_follows_every_path(spark, odd_dir, sf_mid):
+    for d in (odd_dir, sf_mid):
+        rows = ref.load(d)
+        marked = {n["fqn"] for n in ref.nodes(rows, latest_only=True)
+                  if n["resource_type"] in ("model", "source") and str(n["meta"].get("contains_pii")).lower() == "true"}
+        for entity in read_table(spark, d, "catalog_entities").collect():
+            if not entity.deleted and "PII.Sensitive" in (entity.tags or []):
+                marked.add(entity.fqn)
+        want = {}
+        for (up, down), hops in ref.closure(ref.edges(rows)).items():
+            if up in marked and up != down:
+                n, least = want.get(down, (0, hops))
+                want[down] = (n + 1, min(least, hops))
+        got = lineage.run_personal_data_exposure(spark, d).collect()
+        assert {(r.fqn, r.marked, r.n_origins, r.min_hops) for r in got} == {(k, k in marked, *v) for k, v in want.items()}
+        assert len(got) == len(want)
+
+
+def test_cyclic_core_keeps_cycles_and_the_paths_between_them(spark):
+    pairs = [("in", "a"), ("a", "b"), ("b", "a"), ("b", "mid"), ("mid", "c"), ("c", "c"), ("c", "out"), ("out", "end")]
+    edges = spark.createDataFrame(pairs, "upstream_fqn string, downstream_fqn string")
+    assert set(map(tuple, lineage.cyclic_core(edges).collect())) == {("a", "b"), ("b", "a"), ("b", "mid"), ("mid", "c"), ("c", "c")}
+    assert lineage.cyclic_core(edges.filter("upstream_fqn = 'in'")).count() == 0
+
+
+def test_search_index_counts_terms(spark):
+    # Names and descriptions made up for the test.
+    entities = spark.createDataFrame(
+        [("x.a", "Order_Items2", "Items, ITEMS; caf\u00e9", False), ("x.b", "gone", None, True), ("x.c", "__", None, False)],
+        "fqn string, table_name string, description string, deleted boolean",
+    )
+    snapshot = spark.createDataFrame(
+        [("x.a", [("items_items",), ("order_id",), ("items",)]), ("x.b", [("gone",)]), ("x.c", [])],
+        "fqn string, columns array<struct<name:string>>",
+    )
+    assert set(map(tuple, catalog.catalog_search_index(entities, snapshot).collect())) == {
+        ("order", "x.a", 1, 0, 1), ("items2", "x.a", 1, 0, 0), ("items", "x.a", 0, 2, 2), ("caf\u00e9", "x.a", 0, 1, 0), ("id", "x.a", 0, 0, 1),
+    }
+
+
+def test_search_index_over_the_synced_catalog(spark, odd_dir):
+    def terms(text):
+        spaced = "".join(c if unicodedata.category(c)[0] in "LM" or unicodedata.category(c) == "Nd" else " " for c in (text or "").lower())
+        return spaced.split()
+
+    want = Counter()
+    for row in catalog.sync_from_dir(spark, odd_dir).filter("not deleted").collect():
+        want.update((t, row.fqn, 0) for t in terms(row.table_name))
+        want.update((t, row.fqn, 1) for t in terms(row.description))
+    for row in catalog.run_catalog_snapshot(spark, odd_dir).collect():
+        want.update((t, row.fqn, 2) for c in row["columns"] for t in set(terms(c.name)))
+    got = catalog.run_catalog_search_index(spark, odd_dir).collect()
+    assert {(r.term, r.fqn, i): r[2 + i] for r in got for i in range(3) if r[2 + i]} == dict(want)
+    assert len(got) == len({(term, fqn) for term, fqn, _ in want})
