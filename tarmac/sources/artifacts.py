@@ -5,9 +5,8 @@ Validity (the body is one JSON object) is decided by a streaming key scan
 that builds nothing, which is all the latest-upload lookup needs; node maps
 are read with ``from_json`` against declared struct types, so unknown keys
 are ignored and missing ones are NULL. Truncated or otherwise invalid
-uploads are reported separately instead of breaking the job. Like most
-streaming JSON readers, both stop after the first complete object, so text
-trailing a complete object is not detected.
+uploads are reported separately instead of breaking the job. Text
+after a complete object makes an upload invalid too.
 """
 
 from __future__ import annotations
