@@ -1,39 +1,34 @@
 """Benchmark passages in training documents.
 
-Every benchmark item has a SimHash fingerprint over its five-word shingles.
-Windows of an item's own length slide over each document, and those whose
-fingerprint is close to an item's are compared with it exactly.
+Windows of a benchmark item's own length slide over each document, and those
+that may be similar enough are compared with the item exactly.
 
 A window can only be similar enough if most of its shingles occur in items of
 its length. A bit filter over the items' shingles tells that while a document
 is read, so all other windows are passed over without losing a match.
-Fingerprints are cut into blocks: two that differ in at most ``RADIUS`` bits
-differ in at most ``RADIUS // BLOCKS`` bits in some block. Each item is listed
-under all block values that close to its own, each window under its own four.
+
+Two sets with a Jaccard index of at least s share at least the part s of either
+one. Whatever the order in which shingles are sorted, such sets then have one in
+common among the first n - s n + 1 of their n shingles. Windows and items are
+joined by these alone, the shingles of many items sorted last, so that no match
+is lost and a common phrase brings few pairs together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.texts import WordBuffer, chunks, corpus_table, plain_words, utf8
+from tarmac.llm.texts import WordBuffer, chunks, corpus_table, plain_words, staged, utf8
 
 SHINGLE_WORDS = 5
-BLOCKS, BLOCK_BITS = 4, 16
-RADIUS = 11
 LARGEST_FILTER = 27  # as a power of two: 16 MB of bits, whatever the number of items
-
-
-def _fingerprint(hashes: np.ndarray) -> int:
-    """SimHash: a bit is 1 if it is set in over half of the shingle hashes, repeats included."""
-    ones = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.uint64)[0])
+COMMON_ITEMS, MOST_COMMON = 20, 500_000  # items that make a shingle common, and the number of such shingles kept in mind
 
 
 def _numbered(hashes: np.ndarray) -> np.ndarray:
@@ -54,7 +49,7 @@ def _slots(hashes: np.ndarray, words: int, bits: int) -> np.ndarray:
 
 
 def _item_rows(items: DataFrame) -> DataFrame:
-    """(item_id, words, bits, shingles) of every item that has words."""
+    """(item_id, words, shingles) of every item that has words."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,19 +57,18 @@ def _item_rows(items: DataFrame) -> DataFrame:
             for place, text in enumerate(utf8(batch.column("text"))):
                 if words := plain_words(text):
                     hashes = WordBuffer([words]).hashes(min(SHINGLE_WORDS, len(words)))
-                    rows.append((place, len(words), _fingerprint(hashes), _numbered(hashes).view(np.int64)))
-            places, sizes, marks, shingles = zip(*rows, strict=True) if rows else ([], [], [], [])
+                    rows.append((place, len(words), _numbered(hashes).view(np.int64)))
+            places, sizes, shingles = zip(*rows, strict=True) if rows else ([], [], [])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("item_id").take(pa.array(places, pa.int64())),
                     pa.array(sizes, pa.int32()),
-                    pa.array(np.array(marks, np.uint64).view(np.int64)),
                     pa.array(shingles, pa.list_(pa.int64())),
                 ],
-                ["item_id", "words", "bits", "shingles"],
+                ["item_id", "words", "shingles"],
             )
 
-    return items.mapInArrow(work, f"item_id {items.schema['item_id'].dataType.simpleString()}, words int, bits long, shingles array<long>")
+    return items.mapInArrow(work, f"item_id {items.schema['item_id'].dataType.simpleString()}, words int, shingles array<long>")
 
 
 def _shingle_filter(rows: DataFrame, shingles: int) -> np.ndarray:
@@ -110,7 +104,7 @@ def _starts(hashes: np.ndarray, known: np.ndarray, count: int, similarity: float
 
 
 def _windows(docs: DataFrame, sizes: list[int], known: np.ndarray, similarity: float) -> DataFrame:
-    """(doc_id, start, words, bits, shingles) of every window that may be similar to an item of its length.
+    """(doc_id, start, words, shingles) of every window that may be similar to an item of its length.
 
     Of two neighbouring windows, the one that starts with an item's shingle is
     at least as similar; only these and the last window of a text are returned.
@@ -136,33 +130,51 @@ def _windows(docs: DataFrame, sizes: list[int], known: np.ndarray, similarity: f
                         same = hit[known_bits[_slots(own[hit], words, bits)]]
                         for start in _starts(own, same, words - length + 1, similarity):
                             window = own[start : start + words - length + 1]
-                            rows.append((text, start, words, _fingerprint(window), _numbered(window).view(np.int64)))
-            places, starts, lengths, marks, shingles = zip(*rows, strict=True) if rows else ([], [], [], [], [])
+                            rows.append((text, start, words, _numbered(window).view(np.int64)))
+            places, starts, lengths, shingles = zip(*rows, strict=True) if rows else ([], [], [], [])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(places, pa.int64())),
                     pa.array(starts, pa.int64()),
                     pa.array(lengths, pa.int32()),
-                    pa.array(np.array(marks, np.uint64).view(np.int64)),
                     pa.array(shingles, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "start", "words", "bits", "shingles"],
+                ["doc_id", "start", "words", "shingles"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(work, f"doc_id {kind}, start long, words int, bits long, shingles array<long>")
+    return docs.mapInArrow(work, f"doc_id {kind}, start long, words int, shingles array<long>")
+
+
+def _common_shingles(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that most items hold, in ascending order, and the number of items of each."""
+    counts = rows.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().filter(F.col("count") >= COMMON_ITEMS)
+    found = counts.orderBy(F.desc("count"), "shingle").limit(MOST_COMMON).toArrow().sort_by("shingle")
+    return found["shingle"].to_numpy(), found["count"].to_numpy()
 
 
-def _block_keys(rows: DataFrame, radius: int) -> DataFrame:
-    """Each row once per block and value within ``radius`` bits of the block's own, as ``key``."""
-    flips = [sum(1 << b for b in bits) for n in range(radius + 1) for bits in combinations(range(BLOCK_BITS), n)]
-    flipped = F.array(*(F.lit(f).cast("long") for f in flips))
+def _first_shingles(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray], similarity: float) -> np.ndarray:
+    """The shingles of which any set that is similar enough has one among its own first."""
+    values, held = common
+    items = np.zeros(len(shingles), np.int64)
+    if len(values):
+        at = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
+        items = np.where(values[at] == shingles, held[at], 0)
+    # The small term keeps a product such as 0.8 * 35 from being rounded up to the next number.
+    return shingles[np.lexsort((shingles, items))][: len(shingles) - ceil(similarity * len(shingles) - 1e-9) + 1]
 
-    def values(block: int) -> F.Column:
-        own = F.shiftrightunsigned("bits", BLOCK_BITS * block).bitwiseAND(F.lit(2**BLOCK_BITS - 1))
-        return F.transform(flipped, lambda flip: own.bitwiseXOR(flip) * BLOCKS + block)
 
-    return rows.withColumn("key", F.explode(F.concat(*map(values, range(BLOCKS)))))
+def _keys(rows: DataFrame, number: str, common: tuple[np.ndarray, np.ndarray], similarity: float) -> DataFrame:
+    """(number, words, key): each row once per shingle by which it is joined."""
+    shared = rows.sparkSession.sparkContext.broadcast(common)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [_first_shingles(v.values.to_numpy(), shared.value, similarity) for v in batch.column("shingles")]
+            yield pa.RecordBatch.from_arrays([batch.column(number), batch.column("words"), pa.array(keys, pa.list_(pa.int64()))], [number, "words", "keys"])
+
+    found = rows.select(number, "words", "shingles").mapInArrow(work, f"{number} long, words int, keys array<long>")
+    return found.select(number, "words", F.explode("keys").alias("key"))
 
 
 def find_benchmark_passages(
@@ -184,15 +196,15 @@ def find_benchmark_passages(
     """
     items = items.select(F.col(item_column).alias("item_id"), F.col(item_text_column).alias("text"))
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    rows = _item_rows(items)
+    rows = staged(_item_rows(items).withColumn("item", F.monotonically_increasing_id()), "benchmark_items")
     sizes = {r["words"]: r["n"] for r in rows.groupBy("words").agg(F.sum(F.size("shingles")).alias("n")).collect()}
     known = _shingle_filter(rows, sum(sizes.values()))
-    windows = _block_keys(_windows(docs, sorted(sizes), known, similarity), 0)
-    listed = _block_keys(rows.select("item_id", "words", "bits"), RADIUS // BLOCKS).withColumnRenamed("bits", "item_bits")
-    near = windows.join(listed, ["key", "words"]).filter(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS)
-    near = near.join(rows.select("item_id", F.col("bits").alias("item_bits"), F.col("shingles").alias("item_shingles")), ["item_id", "item_bits"])
-    common = F.size(F.array_intersect("shingles", "item_shingles"))
-    near = near.withColumn("similarity", common / (F.size("shingles") + F.size("item_shingles") - common)).filter(F.col("similarity") >= similarity)
+    windows = staged(_windows(docs, sorted(sizes), known, similarity).withColumn("window", F.monotonically_increasing_id()), "benchmark_windows")
+    common = _common_shingles(rows)
+    pairs = _keys(windows, "window", common, similarity).join(_keys(rows, "item", common, similarity), ["key", "words"]).select("window", "item").distinct()
+    near = pairs.join(windows, "window").join(rows.select("item", "item_id", F.col("shingles").alias("item_shingles")), "item")
+    both = F.size(F.array_intersect("shingles", "item_shingles"))
+    near = near.withColumn("similarity", both / (F.size("shingles") + F.size("item_shingles") - both)).filter(F.col("similarity") >= similarity)
     best = near.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("before"), "words")).alias("best"))
     return best.select("doc_id", "item_id", (-F.col("best.before")).alias("start"), "best.words", "best.similarity")
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from hashlib import sha256
 
 import numpy as np
@@ -104,6 +105,37 @@ def test_benchmark_passages(spark, odd_texts):
     assert 0.8 <= pairs[12, 6]["similarity"] < 1.0
 
 
+def shingle_counts(parts):
+    return Counter(tuple(parts[i : i + 5]) for i in range(len(parts) - 4))
+
+
+def test_edited_benchmark_passages(spark):
+    """Every item with changed words that is still similar enough is found, as by comparing all windows."""
+    rng = random.Random(12)
+    opening = words(9, 500)  # shared by half of the items, as a question's set phrase is
+    items = [(i, [*(opening if i % 2 else []), *words(rng.randrange(25, 90), 1000 + i)]) for i in range(300)]
+    docs = []
+    for i, parts in items:
+        edited = list(parts)
+        for place in rng.sample(range(len(parts)), rng.choice((1, 1, 2, 3))):
+            edited[place] = "changed"
+        docs.append((i, [*words(rng.randrange(9), 2000 + i), *edited, *words(rng.randrange(9), 3000 + i)]))
+    docs.append((300, items[0][1][:-3]))
+    expected = {}
+    for (i, text), (j, item) in zip(docs, [*items, items[0]], strict=True):
+        wanted = shingle_counts([w.lower() for w in item])
+        for start in range(max(len(text) - len(item), 0) + 1):
+            window = shingle_counts([w.lower() for w in text[start : start + len(item)]])
+            similarity = (window & wanted).total() / (window | wanted).total()
+            if similarity >= 0.8:
+                expected[i, j] = max(similarity, expected.get((i, j), 0))
+    assert len(expected) > 100
+    found = find_benchmark_passages(
+        spark.createDataFrame([(i, " ".join(t)) for i, t in docs], DOCS), spark.createDataFrame([(i, " ".join(t)) for i, t in items], "item_id long, text string")
+    ).collect()
+    assert {(r["doc_id"], r["item_id"]): r["similarity"] for r in found} == pytest.approx(expected)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert near_duplicate_components(none).count() == 0
