@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from tarmac.llm.texts import staged
 
 
+def _known_labels(labels: DataFrame, label_column: str, id_column: str) -> DataFrame:
+    return labels.filter(F.col(label_column).isin(0, 1)).groupBy(F.col(id_column).alias("doc_id")).agg(F.max(label_column).alias("label"))
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label_column: str, max_per_class: int, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -18,7 +22,7 @@ def labelled_sample(
     labels are ignored; a document labelled twice counts as 1 if either says so.
     The sample is written once, since training reads it several times.
     """
-    known = labels.filter(F.col(label_column).isin(0, 1)).groupBy(F.col(id_column).alias("doc_id")).agg(F.max(label_column).alias("label"))
+    known = _known_labels(labels, label_column, id_column)
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     share = F.lit(0.0)
     for label, n in counts.items():
@@ -29,6 +33,13 @@ def labelled_sample(
     return staged(rows.join(F.broadcast(chosen), "doc_id"), f"sample_{label_column}")
 
 
+def sampling_shift(docs: DataFrame, labels: DataFrame, label_column: str, sample: DataFrame, id_column: str = "doc_id") -> float:
+    """Log-odds of class 1 among all labelled ``docs``, less those in their sample, which holds both classes."""
+    every = docs.select(F.col(id_column).alias("doc_id")).join(_known_labels(labels, label_column, id_column), "doc_id")
+    total, drawn = ({r["label"]: r["count"] for r in rows.groupBy("label").count().collect()} for rows in (every, sample))
+    return float(np.log(total[1] / total[0]) - np.log(drawn[1] / drawn[0]))
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.labelled import fit_logistic, labelled_sample, sigmoid
+from tarmac.llm.labelled import fit_logistic, labelled_sample, sampling_shift, sigmoid
 from tarmac.llm.texts import corpus_table, crc_fold, plain_words, staged, utf8
 
 DISCOUNT = 0.75
@@ -100,7 +100,8 @@ def learn_toxicity(
     ``docs`` (doc_id, text) is the whole corpus, which gives the shared backoff
     counts; ``labelled`` holds those of its rows whose labels may be used. The
     class counts come from about ``max_per_class`` documents of each class, a
-    quarter of which is kept aside to fit the scale. The vocabulary is the
+    quarter of which is kept aside to fit the scale. Its constant is then set to
+    the shares that the classes have among all of ``labelled``. The vocabulary is the
     words of at least ``min_docs`` sampled documents, and pairs in fewer than
     ``min_pairs`` of these are left to the backoff.
     """
@@ -141,6 +142,7 @@ def learn_toxicity(
     )
     evidence = _evidence(kept, model).toPandas()
     model.weights = fit_logistic(np.array(evidence["evidence"].tolist()), evidence["label"].to_numpy())
+    model.weights[-1] += sampling_shift(labelled, labels, "toxic", sample)
     return model
 
 

@@ -62,6 +62,21 @@ def test_quality_and_toxicity(spark, sf_mid, odd, none):
     assert learn_quality(docs, labels.limit(0)) is None and learn_toxicity(docs, docs, labels.filter("toxic = 0")) is None
 
 
+def test_toxicity_scores_keep_the_share_of_toxic_documents(spark):
+    """Made-up texts, a ninth of them toxic, whose words overlap between the classes."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(9000):
+        toxic = int(i % 9 == 0)
+        text = " ".join(("bad" if rng.random() < (0.2, 0.35)[toxic] else "word") + str(rng.randrange(20)) for _ in range(15))
+        rows.append((i, text, toxic))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    labels = docs.select("doc_id", "toxic")
+    for most in (10_000, 800):
+        model = learn_toxicity(docs, docs.filter("doc_id % 5 > 0"), labels, max_per_class=most)
+        assert np.mean([r["score"] for r in score_toxicity(docs, model).collect()]) == pytest.approx(1 / 9, abs=0.05)
+
+
 def test_packing(spark, odd, none):
     folder = os.environ["TOKENIZER_DIR"]
     encode = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode
