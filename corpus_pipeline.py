@@ -20,24 +20,37 @@ from tarmac.llm.personal_data import learn_spans, mask_personal_data
 from tarmac.llm.texts import corpus_table, join_small, staged
 
 
+def with_text_key(docs: DataFrame) -> DataFrame:
+    """Add ``text_key``, equal for equal texts: ids may be missing or repeated with other texts."""
+    return docs.withColumn("text_key", F.md5(F.coalesce("text", F.lit("")).cast("binary")))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no identifiable language: null texts and those without letters."""
-    found = identify_languages(docs, learn_languages(docs))
-    rejected = staged(found.filter(F.col("lang_pred") == UNKNOWN).select("doc_id").distinct(), "rejected")
-    return join_small(docs, rejected, "doc_id", "left_anti")
+    keyed = with_text_key(docs)
+    found = identify_languages(keyed, learn_languages(docs), id_column="text_key")
+    rejected = staged(found.filter(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias("text_key")).distinct(), "rejected")
+    return join_small(keyed, rejected, "text_key", "left_anti").select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    found = near_duplicate_components(docs, shingle_words=3, max_distance=2)
-    surplus = staged(found.filter("doc_id <> component_id").select("doc_id").distinct(), "surplus")
-    return join_small(docs, surplus, "doc_id", "left_anti")
+    """Keep one document of each group of near duplicates: that with the smallest id, or any if none has an id."""
+    # Rows are numbered and written, since ids may be missing or repeated and the numbers must not change.
+    rows = staged(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
+    found = near_duplicate_components(rows, shingle_words=3, max_distance=2, id_column="row_id")
+    found = staged(found.select(F.col("doc_id").alias("row_id"), "component_id"), "components")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")
+    first = found.join(rows.select("row_id", "doc_id"), "row_id").groupBy("component_id").agg(F.min(order).alias("first"))
+    surplus = staged(found.select("row_id").join(first.select("first.row_id"), "row_id", "left_anti"), "surplus")
+    return join_small(rows, surplus, "row_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, exactly or nearly."""
-    found = find_benchmark_passages(docs, corpus_table(spark, data_dir, "benchmark"))
-    return join_small(docs, staged(found.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti")
+    keyed = with_text_key(docs)
+    found = find_benchmark_passages(keyed, corpus_table(spark, data_dir, "benchmark"), id_column="text_key")
+    leaks = staged(found.select(F.col("doc_id").alias("text_key")).distinct(), "leaks")
+    return join_small(keyed, leaks, "text_key", "left_anti").select(docs.columns)
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
