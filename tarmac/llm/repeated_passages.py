@@ -55,6 +55,12 @@ def _pack(docs: tuple[np.ndarray, np.ndarray], texts: np.ndarray, places: np.nda
         )
 
 
+def _spread(docs: np.ndarray, texts: np.ndarray, parts: int) -> np.ndarray:
+    """A part for each text by both of its ids, so that copies of one text don't all share a part."""
+    mixed = (docs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ texts.view(np.uint64)
+    return (mixed >> np.uint64(20)).astype(np.int64) % parts
+
+
 def _by_text(docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ids of each text, its number of places, and all places in the texts' order; ``docs`` has both ids of each place."""
     order = np.lexsort((places, docs[:, 1], docs[:, 0]))
@@ -102,7 +108,7 @@ def _look_up(packed: DataFrame, key_columns: int, parts: int, decide: Callable[[
             marked = order[decide(number, np.concatenate(flags)[order], owners[order, 0])]
         found = np.concatenate([marked, np.arange(asked, len(at))]).astype(np.int64)
         texts, counts, at = _by_text(owners[found], at[found])
-        part = (texts[:, 1] % parts).astype(np.int64)
+        part = _spread(texts[:, 0].copy(), texts[:, 1].copy(), parts)
         none = np.zeros((len(at), 0), np.uint32)
         own = np.repeat(np.arange(len(texts)), counts)
         rows = [row[:5] for row in _pack((texts[:, 0], texts[:, 1]), own, at, part[own], none, np.zeros(len(at), bool))] if len(at) else []
@@ -126,7 +132,7 @@ def find_anchors(docs: DataFrame, window: int, buckets: int) -> DataFrame:
     size = window // 2
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for turn, (batch, raw) in enumerate(chunks(batches)):
+        for batch, raw in chunks(batches):
             buffer, ids = _texts(batch, raw)
             at = buffer.inside(size)
             if not len(at):
@@ -148,7 +154,7 @@ def find_anchors(docs: DataFrame, window: int, buckets: int) -> DataFrame:
             rows = list(_pack(ids, texts[sent], places[sent], (hashes[sent] & np.uint64(0xFFFFFFFF)).astype(np.int64) % buckets, keys, blocks))
             if len(settled):
                 none = np.zeros((len(settled), 0), np.uint32)
-                rows += _pack(ids, texts[settled], places[settled], np.full(len(settled), turn % buckets), none, np.zeros(len(settled), bool))
+                rows += _pack(ids, texts[settled], places[settled], _spread(*ids, buckets)[texts[settled]], none, np.zeros(len(settled), bool))
             yield _batch(rows, PACKED)
 
     def shared(number: np.ndarray, blocks: np.ndarray, _: np.ndarray) -> np.ndarray:
@@ -161,7 +167,7 @@ def extend_anchors(docs: DataFrame, window: int, buckets: int) -> DataFrame:
     """Of the windows around each text's anchors, the places of those that start in an earlier document too."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for turn, (batch, raw) in enumerate(chunks(batches)):
+        for batch, raw in chunks(batches):
             buffer, ids = _texts(batch, raw)
             near = np.zeros(buffer.first[-1] + 2, np.int64)
             for text, anchors in enumerate(batch.column("places").to_pylist()):
@@ -185,7 +191,7 @@ def extend_anchors(docs: DataFrame, window: int, buckets: int) -> DataFrame:
             rows = list(_pack(ids, texts[sent], places[sent], (one[sent] >> np.uint64(8)).astype(np.int64) % buckets, keys, np.zeros(len(sent), bool)))
             if len(settled):
                 none = np.zeros((len(settled), 0), np.uint32)
-                rows += _pack(ids, texts[settled], places[settled], np.full(len(settled), turn % buckets), none, np.zeros(len(settled), bool))
+                rows += _pack(ids, texts[settled], places[settled], _spread(*ids, buckets)[texts[settled]], none, np.zeros(len(settled), bool))
             yield _batch(rows, PACKED)
 
     def repeated(number: np.ndarray, _: np.ndarray, owners: np.ndarray) -> np.ndarray:

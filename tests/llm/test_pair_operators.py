@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from tarmac.llm import repeated_passages
 from tarmac.llm.components import connected_components
 from tarmac.llm.decontaminate import find_benchmark_passages
 from tarmac.llm.golay import codeword_keys
@@ -105,6 +106,20 @@ def test_benchmark_passages(spark, odd_texts):
     assert 0.8 <= pairs[12, 6]["similarity"] < 1.0
 
 
+@pytest.mark.parametrize("step", ["find_anchors", "extend_anchors"])
+def test_settled_places_spread_over_all_buckets(spark, monkeypatch, step):
+    """Many partitions, in each of which texts share a passage."""
+    monkeypatch.setattr(repeated_passages, "_look_up", lambda packed, *_: packed)
+    places = np.arange(60, dtype="<u4").tobytes()
+    rows = [(i, i * 7919, " ".join(words(60, 1)), bytearray(places)) for i in range(320)]
+    docs = spark.createDataFrame(rows, "doc_id long, text_id long, text string, places binary").repartition(16)
+    packed = getattr(repeated_passages, step)(docs, 50, 8).filter("length(keys) = 0").select("bucket", "places").collect()
+    sizes = Counter()
+    for row in packed:
+        sizes[row["bucket"]] += len(row["places"])
+    assert len(sizes) == 8 and max(sizes.values()) < sum(sizes.values()) / 4
+
+
 def shingle_counts(parts):
     return Counter(tuple(parts[i : i + 5]) for i in range(len(parts) - 4))
 
