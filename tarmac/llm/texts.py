@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,15 +70,14 @@ def plain_words(text: bytes) -> list[bytes]:
 def chunks(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Slices of the batches with at most ``limit`` bytes of text each (one text at least)."""
     for batch in batches:
-        values = utf8(batch.column(text))
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()
         start = size = 0
-        for i, value in enumerate(values):
-            if size and size + len(value) > limit:
-                yield batch.slice(start, i - start), values[start:i]
+        for i, n in enumerate([*sizes, limit]):
+            if i > start and (size + n > limit or i == len(sizes)):
+                part = batch.slice(start, i - start)
+                yield part, utf8(part.column(text))
                 start, size = i, 0
-            size += len(value) + 1
-        if start < len(values):
-            yield batch.slice(start), values[start:]
+            size += n + 1
 
 
 @lru_cache(maxsize=8)
