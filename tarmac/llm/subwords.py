@@ -218,9 +218,14 @@ class SubwordModel:
         settle()
         return [np.frombuffer(b"".join(parts), "<u4") for parts in out]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of token ids. Unknown ids are skipped; broken UTF-8 becomes U+FFFD."""
-        return b"".join([self.bytes_of.get(i, b"") for i in ids]).decode("utf-8", "replace")
+
+def decode_ids(ids: Iterable[int], bytes_of: dict[int, bytes]) -> str:
+    """The text of token ids. Unknown ids are skipped; broken UTF-8 becomes U+FFFD."""
+    try:
+        text = b"".join(map(bytes_of.__getitem__, ids))
+    except KeyError:
+        text = b"".join([bytes_of.get(i, b"") for i in ids])
+    return text.decode("utf-8", "replace")
 
 
 def split_words(text: str) -> Iterator[list[str]]:
@@ -258,13 +263,13 @@ def encode_documents(docs: DataFrame, model: SubwordModel, id_column: str = "doc
 
 def decode_documents(encoded: DataFrame, model: SubwordModel) -> DataFrame:
     """Add the decoded ``text`` to rows of (doc_id, ids); null ids give an empty text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    shared = encoded.sparkSession.sparkContext.broadcast(model.bytes_of)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 one = batch.slice(row, 1)
-                text = shared.value.decode(one.column("ids").flatten().to_pylist())
+                text = decode_ids(one.column("ids").flatten().to_pylist(), shared.value)
                 yield pa.RecordBatch.from_arrays([*one.columns, pa.array([text], pa.string())], [*one.schema.names, "text"])
 
     rows = encoded.select("doc_id", "ids")
