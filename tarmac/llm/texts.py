@@ -20,7 +20,7 @@ from tarmac.session import fresh_path
 from tarmac.sources.tables import table_location
 
 # Text handled at once inside a task; a longer single text is taken whole.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 NO_ID = 2**63 - 1  # stands for a missing document id, after every real one
 
@@ -96,11 +96,28 @@ def _powers(base: int, n: int) -> np.ndarray:
         factors = np.full(max(n, CHUNK_BYTES + 1024), base, np.uint64)
         factors[0] = 1
         known = np.cumprod(factors)
-        if n <= 4 * CHUNK_BYTES:
+        if n <= 2 * CHUNK_BYTES:
             _POWERS[base] = known
     return known[:n]
 
 
+def byte_sums(data: np.ndarray, seed: int) -> np.ndarray:
+    """Running sums from which ``span_hashes`` takes the hash of any span of the bytes."""
+    values, base, _ = _byte_values(seed)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * _powers(base, len(data)), out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
+    """64-bit hashes of the spans from ``starts`` to ``ends``, equal for equal bytes."""
+    out = (sums[ends] - sums[starts]) * _powers(_byte_values(seed)[2], len(sums))[starts]
+    out ^= out >> np.uint64(32)
+    out *= np.uint64(0x9E3779B97F4A7C15)
+    out ^= out >> np.uint64(29)
+    return out
+
+
 class WordBuffer:
     """The words of several texts, split at ASCII white space, with rolling hashes.
 
@@ -125,18 +142,9 @@ class WordBuffer:
         n = len(self.ends) - size + 1
         if n <= 0:
             return np.zeros(0, np.uint64)
-        values, base, inverse = _byte_values(seed)
         if seed not in self._sums:
-            sums = np.zeros(len(self.data) + 1, np.uint64)
-            np.cumsum(values[self.data] * _powers(base, len(self.data)), out=sums[1:])
-            self._sums[seed] = sums
-        sums = self._sums[seed]
-        starts = self.starts[:n]
-        out = (sums[self.ends[size - 1 :]] - sums[starts]) * _powers(inverse, len(self.data))[starts]
-        out ^= out >> np.uint64(32)
-        out *= np.uint64(0x9E3779B97F4A7C15)
-        out ^= out >> np.uint64(29)
-        return out
+            self._sums[seed] = byte_sums(self.data, seed)
+        return span_hashes(self._sums[seed], self.starts[:n], self.ends[size - 1 :], seed)
 
     def inside(self, size: int) -> np.ndarray:
         """Numbers of the first words of all runs that lie within one text."""
