@@ -11,7 +11,10 @@ after a complete object makes an upload invalid too.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.jsondoc import is_json_object
@@ -30,6 +33,27 @@ CATALOG_NODE = (
 )
 
 
+def write_artifact(spark: SparkSession, folder: str, project: str, kind: str, body: dict) -> str:
+    """Write one artifact file below ``folder`` and return its folder; earlier files stay."""
+    path = f"{folder.rstrip('/')}/project_name={project}/artifact_kind={kind}/upload={uuid.uuid4().hex}"
+    spark.createDataFrame([(json.dumps(body),)], "value string").coalesce(1).write.text(path)
+    return path
+
+
+def read_artifact_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All artifact files that ``write_artifact`` wrote below a folder, as rows of uploaded artifacts."""
+    files = spark.read.option("wholetext", True).option("basePath", folder).schema(
+        "value string, project_name string, artifact_kind string, upload string"
+    ).text(f"{folder.rstrip('/')}/*/*/*")
+    return files.select(
+        F.abs(F.xxhash64("upload")).alias("artifact_id"),
+        "project_name",
+        "artifact_kind",
+        F.to_timestamp(F.get_json_object("value", "$.metadata.generated_at")).alias("generated_at"),
+        F.rtrim("value").alias("body"),
+    )
+
+
 def valid_artifacts(artifacts: DataFrame, kind: str) -> DataFrame:
     """Artifacts of one kind whose body is a single JSON object."""
     return artifacts.filter((F.col("artifact_kind") == kind) & is_json_object(F.col("body")))
