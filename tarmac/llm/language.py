@@ -17,19 +17,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.texts import corpus_table, crc_fold, utf8
+from tarmac.llm.texts import chunks, corpus_table, crc_fold, utf8
 
 DIMENSIONS = 512
 NGRAM = 3
 LETTER_ROWS = 1024  # letters beyond the first 1,023 code points share vectors
 UNKNOWN = "und"
+SLICE = 4096  # n-grams whose vectors are summed up at once
 
 
 @lru_cache(maxsize=1)
 def _letters() -> tuple[np.ndarray, list[np.ndarray]]:
     """The vector row of every code point (0: not a letter), and the vectors for each place in an n-gram."""
     points = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
-    rows = np.where(points, 1 + np.arange(0x110000) % (LETTER_ROWS - 1), 0).astype(np.int64)
+    rows = np.where(points, 1 + np.arange(0x110000) % (LETTER_ROWS - 1), 0).astype(np.int16)
     vectors = np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (LETTER_ROWS, DIMENSIONS))
     return rows, [np.roll(vectors, NGRAM - 1 - place, axis=1) for place in range(NGRAM)]
 
@@ -38,7 +39,7 @@ def text_vector(text: str) -> np.ndarray | None:
     """The unit vector of a whole text, or None if it has no letter."""
     rows, places = _letters()
     letters = rows[np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)]
-    letters = np.concatenate([[0], letters, [0]])
+    letters = np.concatenate([[0], letters, [0]]).astype(np.int64)
     letters = letters[np.concatenate([[True], (letters[1:] > 0) | (letters[:-1] > 0)])]  # one gap between words
     if len(letters) < NGRAM:
         return None
@@ -46,11 +47,14 @@ def text_vector(text: str) -> np.ndarray | None:
     for place in range(1, NGRAM):
         codes = codes * LETTER_ROWS + letters[place : len(letters) - NGRAM + 1 + place]
     codes, counts = np.unique(codes, return_counts=True)
-    bound = places[-1][codes % LETTER_ROWS]
-    for place in range(NGRAM - 2, -1, -1):
-        codes = codes // LETTER_ROWS
-        bound = bound * places[place][codes % LETTER_ROWS]
-    total = counts.astype(np.float32) @ bound.astype(np.float32)
+    total = np.zeros(DIMENSIONS, np.float32)
+    for first in range(0, len(codes), SLICE):  # a long text in a large script has very many n-grams
+        part = codes[first : first + SLICE]
+        bound = places[-1][part % LETTER_ROWS]
+        for place in range(NGRAM - 2, -1, -1):
+            part = part // LETTER_ROWS
+            bound = bound * places[place][part % LETTER_ROWS]
+        total += counts[first : first + SLICE].astype(np.float32) @ bound.astype(np.float32)
     return total / max(float(np.linalg.norm(total)), 1e-9)
 
 
@@ -104,11 +108,11 @@ def identify_languages(
     matrix = np.stack([prototypes[n] for n in names]) if names else np.zeros((0, DIMENSIONS), np.float32)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, texts in chunks(batches):
             best: list[str | None] = []
             scores = []
-            for text in _texts(batch):
-                vector = text_vector(text)
+            for text in texts:
+                vector = text_vector(text.decode("utf-8", "replace"))
                 cosines = matrix @ vector if vector is not None else np.zeros(0)
                 top = int(cosines.argmax()) if len(cosines) else None
                 best.append(UNKNOWN if vector is None else None if top is None else names[top])

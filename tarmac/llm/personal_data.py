@@ -11,6 +11,7 @@ Its spans are kept if they pass the check of their kind.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -275,18 +276,32 @@ def reconcile(known: list[Span], proposed: list[tuple[float, Span]], text: str)
     A proposal counts only if it has the format of its kind and passes its
     check. It may not overlap a known span of any kind.
     """
+    covered: list[list[int]] = []  # what the known spans cover, in order and without overlaps
+    for start, end in sorted((a, b) for _, a, b in known):
+        if covered and start < covered[-1][1]:
+            covered[-1][1] = max(covered[-1][1], end)
+        else:
+            covered.append([start, end])
     fit = []
     for score, (kind, start, end) in proposed:
-        free = all(end <= a or start >= b for _, a, b in known)
+        near = bisect_left(covered, [end, -1]) - 1  # the last one that begins before the proposal ends
+        free = near < 0 or covered[near][1] <= start
         if score > 0 and free and PATTERNS[kind].fullmatch(text[start:end]) and passes(kind, text[start:end]):
             fit.append((end, start, kind, score))
     fit.sort()
-    best: list[tuple[float, list[Span]]] = [(0.0, [])]
-    for i, (end, start, kind, score) in enumerate(fit):
-        before = next(j for j in range(i, -1, -1) if j == 0 or fit[j - 1][0] <= start)
-        taken = (best[before][0] + score, [*best[before][1], (kind, start, end)])
-        best.append(max(best[-1], taken, key=lambda x: x[0]))
-    return sorted([*known, *best[-1][1]], key=lambda s: (s[1], KINDS.index(s[0])))
+    # The best total of the first proposals, and the last one taken for it with the number of proposals before that.
+    ends = [end for end, *_ in fit]
+    totals, last = [0.0], [(-1, 0)]
+    for i, (_, start, _, score) in enumerate(fit):
+        before = bisect_right(ends, start, 0, i)
+        more = totals[before] + score > totals[-1]
+        totals.append(totals[before] + score if more else totals[-1])
+        last.append((i, before) if more else last[-1])
+    taken, at = [], len(fit)
+    while last[at][0] >= 0:
+        i, at = last[at]
+        taken.append((fit[i][2], fit[i][1], fit[i][0]))
+    return sorted([*known, *taken], key=lambda s: (s[1], KINDS.index(s[0])))
 
 
 def learn_spans(docs: DataFrame, text_column: str = "text", max_texts: int = 800) -> SpanModel | None:
@@ -326,32 +341,32 @@ def learn_spans(docs: DataFrame, text_column: str = "text", max_texts: int = 800
 def find_spans(texts: list[str], model: SpanModel | None, batch: int = 1024) -> list[tuple[list[Span], list[Span]]]:
     """For each text, its formatted spans and all its spans."""
     known = [format_spans(t) for t in texts]
-    starts = [windows_of(t) if model else [] for t in texts]
-    proposed: list[list[tuple[float, Span]]] = [[] for _ in texts]
-    queue: list[int] = []
-
-    def flush() -> None:
-        cut = np.concatenate([_cut(texts[i], starts[i]) for i in queue])
-        parts = [model.decode(cut[k : k + batch]) for k in range(0, len(cut), batch)]
-        tags, lead = (np.concatenate(x) for x in zip(*parts, strict=True))
+    proposed: list[dict[Span, float]] = [{} for _ in texts]
+    waiting: list[tuple[int, list[int]]] = []
+
+    def settle() -> None:
+        tags, lead = model.decode(np.concatenate([_cut(texts[i], starts) for i, starts in waiting]))
         at = 0
-        for i in queue:
-            end = at + len(starts[i])
-            proposed[i] = spans_of_windows(starts[i], tags[at:end], lead[at:end])
+        for i, starts in waiting:
+            end = at + len(starts)
+            for score, span in spans_of_windows(starts, tags[at:end], lead[at:end]):
+                proposed[i][span] = max(proposed[i].get(span, 0.0), score)
             at = end
-        queue.clear()
-
-    waiting = 0
-    for i, windows in enumerate(starts):
-        if windows:
-            queue.append(i)
-            waiting += len(windows)
-            if waiting >= batch:
-                flush()
-                waiting = 0
-    if queue:
-        flush()
-    return [(k, reconcile(k, p, t)) for k, p, t in zip(known, proposed, texts, strict=True)]
+        waiting.clear()
+
+    size = 0
+    for i, text in enumerate(texts if model else []):
+        windows = windows_of(text)
+        while windows:
+            taken, windows = windows[: batch - size], windows[batch - size :]
+            waiting.append((i, taken))
+            size += len(taken)
+            if size == batch:
+                settle()
+                size = 0
+    if waiting:
+        settle()
+    return [(k, reconcile(k, [(score, span) for span, score in p.items()], t)) for k, p, t in zip(known, proposed, texts, strict=True)]
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

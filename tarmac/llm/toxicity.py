@@ -33,11 +33,13 @@ class ToxicityModel:
     """Log-likelihood differences (toxic minus ordinary) by word and by word pair.
 
     ``words`` numbers the vocabulary from 1; 0 stands for every other word.
-    A pair that isn't listed has the difference of its second word.
+    A pair that isn't listed has the difference of its second word and that of
+    the backoff weights of its first.
     """
 
     words: dict[bytes, int]
     alone: np.ndarray
+    backoff: np.ndarray
     pairs: np.ndarray
     paired: np.ndarray
     weights: np.ndarray
@@ -49,7 +51,7 @@ class ToxicityModel:
         if len(ids) == 1:
             return [0.0] * (1 + len(PASSAGE_WORDS))
         first, second = ids[:-1], ids[1:]
-        gain = self.alone[second]
+        gain = self.backoff[first] + self.alone[second]
         if len(self.pairs):
             codes = first * len(self.alone) + second
             at = np.minimum(np.searchsorted(self.pairs, codes), len(self.pairs) - 1)
@@ -93,7 +95,7 @@ def _pair_counts(rows: DataFrame, words: dict[bytes, int]) -> DataFrame:
 
 
 def learn_toxicity(
-    docs: DataFrame, labelled: DataFrame, labels: DataFrame, max_per_class: int = 10_000, min_docs: int = 5, min_pairs: int = 20
+    docs: DataFrame, labelled: DataFrame, labels: DataFrame, max_per_class: int = 10_000, min_docs: int = 5, min_pairs: int = 5
 ) -> ToxicityModel | None:
     """Fit the two language models and the scale of their difference; None without both classes.
 
@@ -103,7 +105,7 @@ def learn_toxicity(
     quarter of which is kept aside to fit the scale. Its constant is then set to
     the shares that the classes have among all of ``labelled``. The vocabulary is the
     words of at least ``min_docs`` sampled documents, and pairs in fewer than
-    ``min_pairs`` of these are left to the backoff.
+    ``min_pairs`` of these count as unseen, which leaves them to the backoff of each class.
     """
     sample = labelled_sample(labelled, labels, "toxic", max_per_class)
     aside = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(4)) == 0
@@ -128,7 +130,7 @@ def learn_toxicity(
     pairs = often["pair"].to_numpy()
     first, second = pairs // size, pairs % size
 
-    by_word, log_pair = [], []
+    by_word, by_first, log_pair = [], [], []
     for label in (0, 1):
         single, (total, kinds) = sums["second"][label, 0], sums["first"][label]
         left_over = DISCOUNT * np.count_nonzero(single) / single.sum()
@@ -136,9 +138,10 @@ def learn_toxicity(
         backoff = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
         pair = np.maximum(often[f"n{label}"].to_numpy() - DISCOUNT, 0) / np.maximum(total[first], 1) + backoff[first] * alone[second]
         by_word.append(np.log(alone))
+        by_first.append(np.log(backoff))
         log_pair.append(np.log(pair))
     model = ToxicityModel(
-        words, by_word[1] - by_word[0], pairs, log_pair[1] - log_pair[0], np.zeros(2 + len(PASSAGE_WORDS))
+        words, by_word[1] - by_word[0], by_first[1] - by_first[0], pairs, log_pair[1] - log_pair[0], np.zeros(2 + len(PASSAGE_WORDS))
     )
     evidence = _evidence(kept, model).toPandas()
     model.weights = fit_logistic(np.array(evidence["evidence"].tolist()), evidence["label"].to_numpy())
@@ -189,7 +192,8 @@ def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     The rest, whose rows are marked ``held_out``, measures the accuracy.
     """
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = learn_toxicity(docs, docs.filter(crc_fold("doc_id", 5) != 0), corpus_table(spark, data_dir, "labels"))
+    labels = corpus_table(spark, data_dir, "labels").filter(crc_fold("doc_id", 5) != 0)
+    model = learn_toxicity(docs, docs.filter(crc_fold("doc_id", 5) != 0), labels)
     return score_toxicity(docs, model).select(
         "doc_id", (crc_fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
