@@ -11,9 +11,13 @@ pairs is finite; diamonds and cycles just stop contributing new pairs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators.rounds import written
 from tarmac.plans.sync_config import DEFAULT_SYNC, SyncConfig
 from tarmac.session import fresh_path
 from tarmac.sources.artifacts import manifest_nodes, resolved_fqn
@@ -61,17 +65,6 @@ EDGE_SCHEMA = "a string, b string"
 PAIR_SCHEMA = "u string, v string, hops int"
 
 
-def _written(df: DataFrame, path: str, schema: str) -> tuple[DataFrame, int]:
-    """Write ``df`` as a table at ``path``; return it read back and its row count.
-
-    The count is observed during the write, so it costs no extra job, and
-    the known schema spares the read-back a footer scan.
-    """
-    seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    return df.sparkSession.read.schema(schema).parquet(path), seen.get["rows"]
-
-
 def lineage_closure(edges: DataFrame, origins: DataFrame | None = None) -> DataFrame:
     """Every pair joined by a directed path, with the shortest number of hops.
 
@@ -81,12 +74,12 @@ def lineage_closure(edges: DataFrame, origins: DataFrame | None = None) -> DataF
     """
     spark = edges.sparkSession
     root = fresh_path(spark, "lineage_closure")
-    e, _ = _written(
+    e, _ = written(
         edges.select(F.col("upstream_fqn").alias("a"), F.col("downstream_fqn").alias("b")).distinct(), f"{root}/edges", EDGE_SCHEMA
     )
     hops = 1
     first = e if origins is None else e.join(origins.select(F.col("fqn").alias("a")), "a", "left_semi")
-    frontier, added = _written(
+    frontier, added = written(
         first.select(F.col("a").alias("u"), F.col("b").alias("v"), F.lit(hops).alias("hops")), f"{root}/h{hops}", PAIR_SCHEMA
     )
     while added:
@@ -98,7 +91,7 @@ def lineage_closure(edges: DataFrame, origins: DataFrame | None = None) -> DataF
             .distinct()
             .join(reached, ["u", "v"], "left_anti")
         )
-        frontier, added = _written(step.withColumn("hops", F.lit(hops)), f"{root}/h{hops}", PAIR_SCHEMA)
+        frontier, added = written(step.withColumn("hops", F.lit(hops)), f"{root}/h{hops}", PAIR_SCHEMA)
     out = spark.read.schema(PAIR_SCHEMA).parquet(*[f"{root}/h{h}" for h in range(1, hops + 1)])
     return out.select(
         F.col("u").alias("upstream_fqn"), F.col("v").alias("downstream_fqn"), F.col("hops").cast("int").alias("hops")
@@ -123,7 +116,7 @@ def cyclic_core(edges: DataFrame) -> DataFrame:
     result holds every pair that is reachable both ways, and few others.
     """
     root = fresh_path(edges.sparkSession, "cyclic_core")
-    kept, count = _written(
+    kept, count = written(
         edges.select(F.col("upstream_fqn").alias("a"), F.col("downstream_fqn").alias("b")).distinct(), f"{root}/0", EDGE_SCHEMA
     )
     before, step = -1, 0
@@ -132,22 +125,67 @@ def cyclic_core(edges: DataFrame) -> DataFrame:
         inner = kept.join(kept.select(F.col("b").alias("a")), "a", "left_semi").join(
             kept.select(F.col("a").alias("b")), "b", "left_semi"
         )
-        kept, count = _written(inner.select("a", "b"), f"{root}/{step}", EDGE_SCHEMA)
+        kept, count = written(inner.select("a", "b"), f"{root}/{step}", EDGE_SCHEMA)
     return kept.select(F.col("a").alias("upstream_fqn"), F.col("b").alias("downstream_fqn"))
 
 
-def lineage_cycles(closure: DataFrame) -> DataFrame:
-    """Nodes on a directed cycle, with their strongly connected group.
-
-    A node's group is every node that reaches it and that it reaches; a pair
-    reachable both ways is found by joining the closure with its reverse.
+def _settle(values: DataFrame, spread: Callable[[DataFrame], DataFrame], root: str, name: str, schema: str) -> DataFrame:
+    """Apply ``spread`` until it changes no row; each round is written once."""
+    last, rounds = None, 0
+    while True:
+        seen = Observation()
+        path = f"{root}/{name}{rounds}"
+        values.observe(seen, F.count("*").alias("rows"), F.sum(F.xxhash64(*values.columns).cast("decimal(38,0)")).alias("sum")).write.parquet(path)
+        values = values.sparkSession.read.schema(schema).parquet(path)
+        if seen.get == last:
+            return values
+        last, rounds = seen.get, rounds + 1
+        values = spread(values)
+
+
+def lineage_cycles(edges: DataFrame) -> DataFrame:
+    """Nodes on a directed cycle, with their strongly connected group (fqn, group_id, group_size).
+
+    Every node takes the colour of the smallest node that leads to it. Of the
+    nodes with one colour, those that lead back to the node that gave it form
+    a group. The others can only be in groups with nodes of their own colour,
+    so the rest of the edges is coloured anew until none is left. No step
+    holds more rows than there are edges.
     """
-    fwd = closure.select(F.col("upstream_fqn").alias("x"), F.col("downstream_fqn").alias("y"))
-    back = closure.select(F.col("downstream_fqn").alias("x"), F.col("upstream_fqn").alias("y"))
-    mutual = fwd.join(back, ["x", "y"], "inner")
-    return mutual.groupBy(F.col("x").alias("fqn")).agg(
-        F.min("y").alias("group_id"), F.count(F.lit(1)).alias("group_size")
-    )
+    spark = edges.sparkSession
+    root = fresh_path(spark, "lineage_cycles")
+    loops = edges.filter("upstream_fqn = downstream_fqn").select(F.col("upstream_fqn").alias("x")).distinct()
+    rest, count = written(cyclic_core(edges).select(F.col("upstream_fqn").alias("a"), F.col("downstream_fqn").alias("b")), f"{root}/rest0", EDGE_SCHEMA)
+    groups, rounds = [], 0
+    while count:
+        links, here = rest, f"{root}/{rounds}"
+
+        def colour(nodes: DataFrame) -> DataFrame:
+            given = nodes.join(links, nodes["x"] == links["a"]).select(F.col("b").alias("x"), "colour")
+            return nodes.unionByName(given).groupBy("x").agg(F.min("colour").alias("colour"))
+
+        nodes = links.select(F.explode(F.array("a", "b")).alias("x")).distinct().withColumn("colour", F.col("x"))
+        coloured = _settle(nodes, colour, here, "colours", "x string, colour string")
+        # Only edges within one colour can lie on a cycle.
+        inner = links.join(coloured.select(F.col("x").alias("a"), "colour"), "a").join(
+            coloured.select(F.col("x").alias("b"), F.col("colour").alias("same")), "b"
+        )
+        inner, _ = written(inner.filter("colour = same").select("a", "b", "colour"), f"{here}/inner", "a string, b string, colour string")
+
+        def lead_back(found: DataFrame) -> DataFrame:
+            more = inner.join(found.select(F.col("x").alias("b")), "b").select(F.col("a").alias("x"), "colour")
+            return found.unionByName(more).distinct()
+
+        found = _settle(coloured.filter("x = colour"), lead_back, here, "groups", "x string, colour string")
+        groups.append(found)
+        left = inner.join(found.select(F.col("x").alias("a")), "a", "left_anti").join(found.select(F.col("x").alias("b")), "b", "left_anti")
+        left = cyclic_core(left.select(F.col("a").alias("upstream_fqn"), F.col("b").alias("downstream_fqn")))
+        rounds += 1
+        rest, count = written(left.select(F.col("upstream_fqn").alias("a"), F.col("downstream_fqn").alias("b")), f"{root}/rest{rounds}", EDGE_SCHEMA)
+    members = reduce(DataFrame.unionByName, groups, spark.createDataFrame([], "x string, colour string"))
+    sizes = members.groupBy("colour").agg(F.count("*").alias("group_size"))
+    found = members.join(sizes, "colour").join(loops.withColumn("loop", F.lit(True)), "x", "left").filter("group_size > 1 or loop")
+    return found.select(F.col("x").alias("fqn"), F.col("colour").alias("group_id"), "group_size")
 
 
 def marked_personal(nodes: DataFrame, entities: DataFrame, cfg: SyncConfig = DEFAULT_SYNC) -> DataFrame:
@@ -170,7 +208,7 @@ def personal_data_exposure(edges: DataFrame, marked: DataFrame) -> DataFrame:
     to it and the fewest hops to one. Paths are followed from marked nodes
     only, so the work depends on what they reach, not on the whole graph.
     """
-    marked, _ = _written(marked.select("fqn").distinct(), fresh_path(edges.sparkSession, "marked"), "fqn string")
+    marked, _ = written(marked.select("fqn").distinct(), fresh_path(edges.sparkSession, "marked"), "fqn string")
     found = (
         lineage_closure(edges, marked)
         .filter("upstream_fqn <> downstream_fqn")
@@ -199,7 +237,7 @@ def run_lineage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_lineage_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lineage_cycles(lineage_closure(cyclic_core(run_lineage_edges(spark, data_dir))))
+    return lineage_cycles(run_lineage_edges(spark, data_dir))
 
 
 def run_unresolved_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import random
 import unicodedata
 from collections import Counter
 
@@ -281,3 +282,22 @@ def test_search_index_over_the_synced_catalog(spark, odd_dir):
     got = catalog.run_catalog_search_index(spark, odd_dir).collect()
     assert {(r.term, r.fqn, i): r[2 + i] for r in got for i in range(3) if r[2 + i]} == dict(want)
     assert len(got) == len({(term, fqn) for term, fqn, _ in want})
+
+
+def test_cycle_groups_of_dense_and_nested_graphs(spark):
+    rng = random.Random(4)
+    # Made-up graphs: one group in which everything depends on everything, a ring, loops and random edges.
+    edges = {(f"k{i}", f"k{j}") for i in range(25) for j in range(25) if i != j}
+    edges |= {(f"r{i}", f"r{(i + 1) % 12}") for i in range(12)} | {("k3", "r0"), ("self", "self"), ("r1", "self")}
+    edges |= {(f"n{rng.randrange(40)}", f"n{rng.randrange(40)}") for _ in range(55)}
+    reach = {a: {b for x, b in edges if x == a} for a, _ in edges}
+    for _ in range(60):
+        reach = {a: to | {c for b in to for c in reach.get(b, ())} for a, to in reach.items()}
+    expected = {}
+    for a, to in reach.items():
+        if a in to:
+            group = {b for b in to if a in reach.get(b, ())}
+            expected[a] = (min(group), len(group))
+    found = lineage.lineage_cycles(spark.createDataFrame(sorted(edges), "upstream_fqn string, downstream_fqn string"))
+    assert {r.fqn: (r.group_id, r.group_size) for r in found.collect()} == expected
+    assert lineage.lineage_cycles(spark.createDataFrame([("a", "b")], "upstream_fqn string, downstream_fqn string")).count() == 0
