@@ -61,7 +61,16 @@ class WordTrie:
 
     def __init__(self, words: Iterable[bytes]):
         self.words = sorted(words)
-        self.depths = array("l", (len(os.path.commonprefix(pair)) for pair in zip([b"", *self.words], self.words, strict=False)))
+        self.depths = array("l")
+        last = b""
+        for word in self.words:
+            shared = 0
+            for one, other in zip(last, word, strict=False):
+                if one != other:
+                    break
+                shared += 1
+            self.depths.append(shared)
+            last = word
 
 
 class Suffix:
@@ -189,10 +198,11 @@ class SubwordModel:
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode the words that are not known yet, all in one trie."""
-        new = {w.encode(): w for w in words if w not in self.known}
-        if len(self.known) + len(new) > MOST_KNOWN or len(self.fitting) > 5 * MOST_KNOWN:
+        if len(self.fitting) > 3 * MOST_KNOWN:
             self.forget()
-            new = {w.encode(): w for w in words}
+        elif len(self.known) > MOST_KNOWN:
+            self.known = {token: self.codes[i] for token, i in self.special.items()}
+        new = {w.encode(): w for w in words if w not in self.known}
         self.known |= {new[word]: ids for word, ids in self.encode_words(new).items()}
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
@@ -269,7 +279,7 @@ def decode_documents(encoded: DataFrame, model: SubwordModel) -> DataFrame:
         for batch in batches:
             for row in range(len(batch)):
                 one = batch.slice(row, 1)
-                text = decode_ids(one.column("ids").flatten().to_pylist(), shared.value)
+                text = decode_ids(one.column("ids").flatten().to_numpy().tolist(), shared.value)
                 yield pa.RecordBatch.from_arrays([*one.columns, pa.array([text], pa.string())], [*one.schema.names, "text"])
 
     rows = encoded.select("doc_id", "ids")
