@@ -40,8 +40,8 @@ def json_text(doc: Column, key: str) -> Column:
 
 
 def json_path_text(doc: Column, path: Sequence[str]) -> Column:
-    """A nested field as text; NULL when any level is absent, null or not an object."""
-    return F.get_json_object(doc, "$." + ".".join(path))
+    """A nested field as text; NULL when any level is absent, null or not an object, or ``doc`` isn't one object."""
+    return F.when(is_json_object(doc), F.get_json_object(doc, "$." + ".".join(path)))
 
 
 def json_string(value: Column) -> Column:
