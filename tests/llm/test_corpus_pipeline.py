@@ -5,7 +5,7 @@ from collections import Counter
 
 from corpus_pipeline import drop_benchmark_leaks, keep_known_languages, keep_one_of_near_duplicates
 
-DOCS = "doc_id long, text string, lang string"
+DOCS = "doc_id long, text string, lang string, text_key string, row_id int"
 
 
 def prose(seed):
@@ -14,9 +14,10 @@ def prose(seed):
 
 
 def kept(stage, spark, rows, data_dir):
-    docs = spark.createDataFrame([(*r, "en") for r in rows], DOCS)
+    docs = spark.createDataFrame([(*r, "en", "own key", 7) for r in rows], DOCS)
     out = stage(spark, docs, data_dir)
     assert out.columns == docs.columns
+    assert {(r["text_key"], r["row_id"]) for r in out.collect()} == {("own key", 7)}
     return Counter((r["doc_id"], r["text"]) for r in out.collect())
 
 
