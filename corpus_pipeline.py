@@ -20,37 +20,47 @@ from tarmac.llm.personal_data import learn_spans, mask_personal_data
 from tarmac.llm.texts import corpus_table, join_small, staged
 
 
-def with_text_key(docs: DataFrame) -> DataFrame:
-    """Add ``text_key``, equal for equal texts: ids may be missing or repeated with other texts."""
-    return docs.withColumn("text_key", F.md5(F.coalesce("text", F.lit("")).cast("binary")))
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def with_text_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a column that is equal for equal texts, and return its name: ids may be missing or repeated with other texts."""
+    key = unused_name(docs, "text_key")
+    return docs.withColumn(key, F.md5(F.coalesce("text", F.lit("")).cast("binary"))), key
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no identifiable language: null texts and those without letters."""
-    keyed = with_text_key(docs)
-    found = identify_languages(keyed, learn_languages(docs), id_column="text_key")
-    rejected = staged(found.filter(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias("text_key")).distinct(), "rejected")
-    return join_small(keyed, rejected, "text_key", "left_anti").select(docs.columns)
+    keyed, key = with_text_key(docs)
+    found = identify_languages(keyed, learn_languages(docs), id_column=key)
+    rejected = staged(found.filter(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias(key)).distinct(), "rejected")
+    return join_small(keyed, rejected, key, "left_anti").select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: that with the smallest id, or any if none has an id."""
     # Rows are numbered and written, since ids may be missing or repeated and the numbers must not change.
-    rows = staged(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
-    found = near_duplicate_components(rows, shingle_words=3, max_distance=2, id_column="row_id")
-    found = staged(found.select(F.col("doc_id").alias("row_id"), "component_id"), "components")
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id")
-    first = found.join(rows.select("row_id", "doc_id"), "row_id").groupBy("component_id").agg(F.min(order).alias("first"))
-    surplus = staged(found.select("row_id").join(first.select("first.row_id"), "row_id", "left_anti"), "surplus")
-    return join_small(rows, surplus, "row_id", "left_anti").select(docs.columns)
+    row = unused_name(docs, "row_id")
+    rows = staged(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    found = near_duplicate_components(rows, shingle_words=3, max_distance=2, id_column=row)
+    found = staged(found.select(F.col("doc_id").alias(row), F.col("component_id").alias("component")), "components")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(row).alias("row"))
+    first = found.join(rows.select(row, "doc_id"), row).groupBy("component").agg(F.min(order).alias("first"))
+    surplus = staged(found.select(row).join(first.select(F.col("first.row").alias(row)), row, "left_anti"), "surplus")
+    return join_small(rows, surplus, row, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, exactly or nearly."""
-    keyed = with_text_key(docs)
-    found = find_benchmark_passages(keyed, corpus_table(spark, data_dir, "benchmark"), id_column="text_key")
-    leaks = staged(found.select(F.col("doc_id").alias("text_key")).distinct(), "leaks")
-    return join_small(keyed, leaks, "text_key", "left_anti").select(docs.columns)
+    keyed, key = with_text_key(docs)
+    found = find_benchmark_passages(keyed, corpus_table(spark, data_dir, "benchmark"), id_column=key)
+    leaks = staged(found.select(F.col("doc_id").alias(key)).distinct(), "leaks")
+    return join_small(keyed, leaks, key, "left_anti").select(docs.columns)
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
