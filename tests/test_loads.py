@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from row_helpers import assert_same_rows, duck, duck_rows, read_sql, spark_rows
 
-from tarmac.plans import catalog, fleet, loads, statuses
+from tarmac.plans import catalog, fleet, loads, stats_history, statuses
 from tarmac.sources.tables import FLIGHT_LOADS, FLIGHTS
 
 JOBS = {
@@ -12,6 +12,7 @@ JOBS = {
     "fleet_peak_demand": fleet.run_fleet_peak_demand,
     "late_flight_corrections": loads.run_late_flight_corrections,
     "flight_history": loads.run_flight_history,
+    "daily_stats_history": stats_history.run_daily_stats_history,
 }
 
 
