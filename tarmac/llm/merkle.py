@@ -11,6 +11,7 @@ its paragraphs. Equal roots mean equal texts.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
@@ -115,34 +116,38 @@ def fingerprint_documents(docs: DataFrame, id_column: str = "doc_id", text_colum
     return rows.mapInArrow(work, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, fingerprint string")
 
 
-def with_next_text(docs: DataFrame, block_rows: int = 2000) -> DataFrame:
+def with_next_text(docs: DataFrame, blocks: int | None = None) -> DataFrame:
     """Return (doc_id, text, next_text): each text with that of the next lower id, the lowest with the highest.
 
-    Ids are cut into blocks of neighbours, and each block also gets the first
-    row of the following one, so no task ever sorts the whole table. Repeated
-    ids are ordered by a hash of their text, and rows without an id come last.
+    Documents are cut into ranges of neighbours, four for each partition of
+    the input unless ``blocks`` is given. The driver learns only where each
+    range begins. The first document of a range is also sent to the range
+    before it, so no task ever sorts the whole table. Repeated ids are ordered
+    by a hash of their text, and rows without an id come last.
     """
     lowest = -(2**63)
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("place", F.coalesce(F.col("doc_id").cast("long"), F.lit(lowest)))
-    blocks = max(1, rows.count() // block_rows)
-    cuts = np.unique(rows.approxQuantile("place", [i / blocks for i in range(1, blocks)], 0.1 / blocks) if blocks > 1 else []).astype(np.int64)
-
-    @F.pandas_udf("int")
-    def block_of(place: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(cuts, place.to_numpy(), side="right"))
-
-    rows = rows.withColumn("block", block_of("place"))
-    heads = sorted((r["block"], r["place"]) for r in rows.groupBy("block").agg(F.max("place").alias("place")).collect())
-    if not heads:
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = rows.withColumns({"place": F.coalesce(F.col("doc_id").cast("long"), F.lit(lowest)), "mark": F.xxhash64("text")})
+    blocks = blocks or 4 * docs.select(F.spark_partition_id()).distinct().count()
+    if not blocks:
         return rows.select("doc_id", "text", F.lit(None).cast("string").alias("next_text"))
-    # The block above each head reads it as the successor of its own last row; the lowest block reads the highest head.
-    guests = [(place, heads[(i + 1) % len(heads)][0]) for i, (_, place) in enumerate(heads)]
-    guests = docs.sparkSession.createDataFrame(guests, "place long, host int")
-    seen = rows.join(F.broadcast(guests), "place", "left").select(
-        "doc_id", "text", "place", F.explode(F.array_compact(F.array(F.struct("block", F.lit(False).alias("guest")), F.when(F.col("host").isNotNull(), F.struct(F.col("host").alias("block"), F.lit(True).alias("guest")))))).alias("seat")
-    ).select("doc_id", "text", "place", "seat.*")
-    order = Window.partitionBy("block").orderBy("guest", F.desc("place"), F.xxhash64("text"))
-    return seen.withColumn("next_text", F.lead("text").over(order)).filter("not guest").select("doc_id", "text", "next_text")
+    ranges = rows.select("place", "mark").repartitionByRange(blocks, F.desc("place"), "mark")
+    # Larger ids come first, so the order of a row is that of (~place, mark).
+    first = ranges.groupBy(F.spark_partition_id()).agg(F.min(F.struct(F.bitwise_not("place").alias("order"), "mark")).alias("first"))
+    heads = sorted((r["first"]["order"], r["first"]["mark"]) for r in first.collect())
+
+    @F.pandas_udf("block int, host int")
+    def seat(place: pd.Series, mark: pd.Series) -> pd.DataFrame:
+        keys = list(zip((~place).tolist(), mark.tolist(), strict=True))
+        found = [bisect_right(heads, key) - 1 for key in keys]
+        hosts = [(b - 1) % len(heads) if heads[b] == key else None for b, key in zip(found, keys, strict=True)]
+        return pd.DataFrame({"block": found, "host": pd.Series(hosts, dtype="Int32")})
+
+    own = F.struct(F.col("seat.block").alias("block"), F.lit(False).alias("guest"))
+    visit = F.when(F.col("seat.host").isNotNull(), F.struct(F.col("seat.host").alias("block"), F.lit(True).alias("guest")))
+    seen = rows.withColumn("seat", seat("place", "mark")).withColumn("seat", F.explode(F.array_compact(F.array(own, visit))))
+    order = Window.partitionBy("seat.block").orderBy("seat.guest", F.desc("place"), "mark")
+    return seen.withColumn("next_text", F.lead("text").over(order)).filter("not seat.guest").select("doc_id", "text", "next_text")
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:

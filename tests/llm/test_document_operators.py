@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from tarmac.llm.archive import export_warc, page_records, read_archive, write_archive
 from tarmac.llm.language import identify_languages, learn_languages, run_language_id
-from tarmac.llm.merkle import compare_with_edits, edits, fingerprint, fingerprint_documents, likeness
+from tarmac.llm.merkle import compare_with_edits, edits, fingerprint, fingerprint_documents, likeness, run_merkle_fingerprints, with_next_text
 from tarmac.llm.packing import load_tokenizer_ranks, pack_documents, plan_sequences
 from tarmac.llm.personal_data import PATTERNS, find_personal_data, find_spans, format_spans, learn_spans, mask_personal_data, places
 from tarmac.llm.quality import learn_quality, run_quality, score_quality
@@ -196,3 +196,34 @@ def test_merkle_fingerprints(spark, none):
         third = len(own) // 3
         assert sha256(bytes(row["edited"])).hexdigest() == sha256((own[: len(own) - third] + after[:third]).encode()).hexdigest()
     assert compare_with_edits(none).count() == 0 and fingerprint_documents(none).count() == 0
+
+
+@pytest.mark.parametrize("blocks", [None, 1, 42])
+def test_next_texts_over_many_ranges(spark, none, blocks):
+    # Many rows share an id or have none, so that ranges begin within them.
+    ids = [*range(300), *[77] * 150, *[None] * 150, 2**62, 2**62 + 1, -5]
+    docs = spark.createDataFrame([(i, f"text {n}", "x", 1) for n, i in enumerate(ids)], DOCS).repartition(7)
+    rows = with_next_text(docs, blocks).collect()
+    assert sorted(r["text"] for r in rows) == sorted(r["next_text"] for r in rows) == sorted(f"text {n}" for n in range(len(ids)))
+    following = {r["text"]: r["next_text"] for r in rows}
+    at, seen = f"text {ids.index(2**62 + 1)}", []
+    for _ in ids:
+        seen.append(ids[int(at.split()[1])])
+        at = following[at]
+    assert seen == sorted(ids, key=lambda i: (i is None, -(i or 0)))
+    assert with_next_text(none, blocks).count() == 0
+
+
+def test_registered_fingerprints_equal_plain_ones(spark, sf_small):
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{sf_small}/documents.parquet").collect()}
+    order = sorted(texts, reverse=True)
+    after = dict(zip(order, order[1:] + order[:1]))
+    rows = run_merkle_fingerprints(spark, sf_small).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        own, following = texts[row["doc_id"]], texts[after[row["doc_id"]]]
+        edited = own[: len(own) - len(own) // 3] + following[: len(own) // 3]
+        assert (row["n_chars"], row["edited_sha256"]) == (len(own), sha256(edited.encode()).hexdigest())
+        marks = [fingerprint(t.encode()) for t in (own, edited, following)]
+        assert [row["fingerprint"], row["edited_fingerprint"]] == marks[:2]
+        assert [row["near_edited"], row["near_next"]] == [likeness(marks[0], m) for m in marks[1:]]
