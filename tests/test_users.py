@@ -95,6 +95,24 @@ def test_json_set_edges(spark):
     assert spark.range(1).select(json_string(F.lit('q"\\'))).first()[0] == '"q\\"\\\\"'
 
 
+def test_json_set_keeps_large_numbers_and_finds_repeated_keys(spark):
+    # Made-up documents; a variant can hold none of them as they are.
+    long = "123456789" * 5
+    docs = {
+        '{"n": %s, "a": {"b": {"c": "old"}}}' % long: '{"n": %s, "a": {"b": {"c": "v\\""}}}' % long,
+        '{"a":{"b":{ }}, "x": [1e400, -2.5E+999]}': '{"a":{"b":{"c":"v\\"" }}, "x": [1e400, -2.5E+999]}',
+        '{"a": {"b": {"c": 1, "c": {"c": 2}}, "b": {"d": 3}}, "a": null}': '{"a": {"b": {"c": "v\\"", "c": "v\\""}, "b": {"c":"v\\"","d": 3}}, "a": null}',
+        '{"n": 1, "n": 2, "a": []}': '{"n": 1, "n": 2, "a": []}',
+        '{"n": 1e400, "a": {"b": {"c": NaN}}}': '{"n": 1e400, "a": {"b": {"c": NaN}}}',
+        " [1e400] ": " [1e400] ",
+        '{"a": {"b": {"c": 1, "c": 2}}} x': '{"a": {"b": {"c": 1, "c": 2}}} x',
+        "": "",
+    }
+    df = spark.createDataFrame([(d,) for d in [*docs, None]], "doc string")
+    got = [r[0] for r in df.select(json_set(F.col("doc"), ["a", "b", "c"], F.lit('v"'))).collect()]
+    assert [g and g.replace('"c": "v', '"c":"v') for g in got] == [d.replace('"c": "v', '"c":"v') for d in docs.values()] + [None]
+
+
 def test_user_queries_match_oracle(spark, odd_dir, sf_mid):
     from row_helpers import assert_same_rows, duck, duck_rows, read_sql, spark_rows
 
