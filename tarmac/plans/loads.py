@@ -7,11 +7,13 @@ each load.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import numeric, temporal
-from tarmac.sinks.publish import publish_table
+from tarmac.sinks.publish import ensure_schema, ident, new_version, publish_table, publish_view
 from tarmac.sources.tables import read_table
 
 TRACKED = ["route_no", "status", "scheduled_departure", "actual_departure"]
@@ -56,15 +58,18 @@ def late_flight_corrections(loads: DataFrame) -> DataFrame:
 def flight_history(loads: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Every version of each flight's record, with the period in which it was valid.
 
-    ``stored`` is the history so far; ``loads`` are whole loads that are not
-    older than the newest one in it. Applying a load again changes nothing.
-    A stored version takes part as the record that started it, so both cases
-    are one shuffle by flight. Records without a flight id are left out, and
-    of several records in one load the last delivered counts.
+    ``stored`` is the history so far, or the newest version of each flight;
+    ``loads`` are whole loads that are not older than the newest one in it.
+    Applying a load again changes nothing. A stored version takes part as the
+    record that started it, so both cases are one shuffle by flight. Records
+    without a flight id are left out, and of several records in one load the
+    last delivered counts.
     """
-    rows = loads.filter("flight_id IS NOT NULL").select("flight_id", "loaded_at", "row_id", *TRACKED)
+    rows = loads.filter("flight_id IS NOT NULL").select("flight_id", "loaded_at", "row_id", *TRACKED, F.lit(None).cast("int").alias("known_no"))
     if stored is not None:
-        before = stored.select("flight_id", F.col("valid_from").alias("loaded_at"), F.lit(None).cast("long").alias("row_id"), *TRACKED)
+        before = stored.select(
+            "flight_id", F.col("valid_from").alias("loaded_at"), F.lit(None).cast("long").alias("row_id"), *TRACKED, F.col("version_no").alias("known_no")
+        )
         rows = before.unionByName(rows)
     delivered = Window.partitionBy("flight_id").orderBy("loaded_at", "row_id")
     by_load = Window.partitionBy("flight_id").orderBy("loaded_at")
@@ -77,24 +82,76 @@ def flight_history(loads: DataFrame, stored: DataFrame | None = None) -> DataFra
     )
     return versions.select(
         "flight_id",
-        F.row_number().over(by_load).alias("version_no"),
+        (F.row_number().over(by_load) + F.coalesce(F.first("known_no").over(by_load), F.lit(1)) - 1).alias("version_no"),
         *TRACKED,
         F.col("loaded_at").alias("valid_from"),
         F.lead("loaded_at").over(by_load).alias("valid_to"),
     )
 
 
-def add_loads(spark: SparkSession, loads: DataFrame, name: str) -> DataFrame:
-    """Add loads to the published history ``name``, creating it when absent.
+# The stored history is a log: each run appends the versions that its loads started. A version ends
+# where the flight's next one starts, so nothing stored is written again. The log is bucketed by
+# flight, and a run counts once it is listed, so what a failed run left behind is never seen.
+# A rebuilt history starts a log of its own.
+BUCKETS = 32
+HISTORY_SQL = f"""
+SELECT flight_id, version_no, {", ".join(TRACKED)}, valid_from,
+  lead(valid_from) OVER (PARTITION BY flight_id ORDER BY version_no) AS valid_to
+FROM {{log}} WHERE run IN (SELECT run FROM {{runs}})
+"""
+
+
+def started_versions(loads: DataFrame, name: str) -> DataFrame:
+    """The versions that ``loads`` add to the history ``name``; loads that it already has add none.
 
-    The new history becomes visible once it is written; until then, and if
-    the run fails, readers see the previous one.
+    Only flights that the loads name are looked up, and the log is joined bucket by bucket, without a shuffle.
     """
-    stored = spark.table(name) if spark.catalog.tableExists(name) else None
-    publish_table(flight_history(loads, stored), name)
+    spark = loads.sparkSession
+    runs = spark.table(f"{name}_runs").collect()  # one row for each run
+    newest = F.lit(max(r["newest"] for r in runs)).cast("timestamp")
+    fresh = loads.filter(F.col("loaded_at") > newest)
+    log = spark.table(runs[0]["log"]).filter(F.col("run").isin([r["run"] for r in runs]))
+    last = (
+        log.join(fresh.select("flight_id"), "flight_id", "left_semi")
+        .groupBy("flight_id")
+        .agg(F.max_by(F.struct("version_no", "valid_from", *TRACKED), "version_no").alias("last"))
+        .select("flight_id", "last.*")
+    )
+    return flight_history(fresh, last).filter(F.col("valid_from") > newest)
+
+
+def _append(versions: DataFrame, name: str, log: str, newest: datetime, earlier: DataFrame | None) -> DataFrame:
+    """Write a run of versions to ``log`` and list it, after the ``earlier`` runs or in place of all."""
+    spark, run = versions.sparkSession, new_version()
+    ensure_schema(spark, name.split(".")[0])
+    rows = versions.drop("valid_to").repartition(BUCKETS, "flight_id").withColumn("run", F.lit(run))
+    rows.write.format("parquet").mode("append").partitionBy("run").bucketBy(BUCKETS, "flight_id").sortBy("flight_id").saveAsTable(log)
+    listed = spark.createDataFrame([(log, run, newest)], "log string, run string, newest timestamp")
+    publish_table((listed if earlier is None else earlier.unionByName(listed)).coalesce(1), f"{name}_runs")
+    publish_view(spark, name, HISTORY_SQL.format(log=ident(log), runs=ident(f"{name}_runs")))
     return spark.table(name)
 
 
+def rebuild_history(loads: DataFrame, name: str) -> DataFrame:
+    """Publish the history of ``loads`` as ``name``, in place of any before; there must be a load."""
+    return _append(flight_history(loads), name, f"{name}_log_{new_version()}", loads.agg(F.max("loaded_at")).first()[0], None)
+
+
+def add_loads(loads: DataFrame, name: str) -> DataFrame:
+    """Add whole loads to the published history ``name``; loads that it already has change nothing.
+
+    The new versions become visible once all are written; until then, and if
+    the run fails, readers see the previous history.
+    """
+    spark = loads.sparkSession
+    earlier = spark.table(f"{name}_runs")
+    log, known = earlier.agg(F.first("log"), F.max("newest")).first()
+    newest = loads.agg(F.max("loaded_at")).first()[0]
+    if newest is None or newest <= known:
+        return spark.table(name)
+    return _append(started_versions(loads, name), name, log, newest, earlier)
+
+
 def run_late_flight_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_flight_corrections(read_table(spark, data_dir, "flight_loads"))
 
@@ -103,5 +160,5 @@ def run_flight_history(spark: SparkSession, data_dir: str, name: str = "history.
     """Rebuild the history from all loads but the newest, then add that one to it."""
     loads = read_table(spark, data_dir, "flight_loads")
     newest = F.lit(loads.agg(F.max("loaded_at")).first()[0]).cast("timestamp")
-    publish_table(flight_history(loads.filter(F.col("loaded_at") < newest)), name)
-    return add_loads(spark, loads.filter(F.col("loaded_at") == newest), name)
+    rebuild_history(loads.filter(F.col("loaded_at") < newest), name)
+    return add_loads(loads.filter(F.col("loaded_at") == newest), name)

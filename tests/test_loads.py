@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from row_helpers import assert_same_rows, duck, duck_rows, read_sql, spark_rows
 
 from tarmac.plans import catalog, fleet, loads, stats_history, statuses
-from tarmac.sources.tables import FLIGHT_LOADS, FLIGHTS
+from tarmac.sources.tables import FLIGHT_LOADS, FLIGHTS, read_table
 
 JOBS = {
     "status_normalization": statuses.run_status_normalization,
@@ -40,6 +40,41 @@ def test_history_is_the_same_load_by_load(spark):
     assert_same_rows(spark_rows(stored), whole)
 
 
+def test_added_loads_append_only_the_versions_they_start(spark, sf_small, capsys):
+    table, name = read_table(spark, sf_small, "flight_loads"), "history.added_in_parts"
+    times = sorted(r[0] for r in table.select("loaded_at").distinct().collect())
+    first, second = times[len(times) // 2], times[-3]
+    loads.rebuild_history(table.filter(F.col("loaded_at") <= F.lit(first)), name)
+    part = table.filter((F.col("loaded_at") > F.lit(first)) & (F.col("loaded_at") <= F.lit(second)))
+    log = spark.table(f"{name}_runs").first()["log"]
+    before = spark.table(log).count()
+    loads.started_versions(part, name).explain()
+    plan = capsys.readouterr().out.splitlines()
+    scan = next(i for i, line in enumerate(plan) if "added_in_parts_log" in line and "Scan" in line)
+    depth, above = len(plan[scan]) - len(plan[scan].lstrip(" :+-")), []
+    for line in reversed(plan[:scan]):
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if indent < depth:
+            depth = indent
+            above.append(line)
+    join = next(i for i, line in enumerate(above) if "Join" in line)
+    grouped = [i for i, line in enumerate(above) if "Aggregate" in line]
+    assert grouped and not any("Exchange" in line for line in above[: max(join, grouped[-1])])
+    assert "Bucketed: true" in plan[scan]
+
+    added = loads.started_versions(part, name).count()
+    loads.add_loads(part, name)
+    assert 0 < added == spark.table(log).count() - before
+    # A load that is there already and what a failed run left in the log change nothing.
+    spark.table(log).limit(50).withColumn("run", F.lit("failed")).write.format("parquet").mode("append").partitionBy("run").bucketBy(
+        loads.BUCKETS, "flight_id"
+    ).sortBy("flight_id").saveAsTable(log)
+    loads.add_loads(part, name)
+    loads.add_loads(part.limit(0), name)
+    assert_same_rows(spark_rows(spark.table(name)), spark_rows(loads.flight_history(table.filter(F.col("loaded_at") <= F.lit(second)))))
+    assert_same_rows(spark_rows(loads.add_loads(table, name)), spark_rows(loads.flight_history(table)))
+
+
 def test_an_arrival_frees_its_aircraft_for_a_departure(spark):
     def flight(number, leaves, lands):
         return (number, None, None, leaves, lands, None, None, "AAA", "BBB", "T1")
