@@ -3,9 +3,9 @@
 Only the lengths of the pieces decide a packing, so the search runs on the
 number of pieces of each length: at most one entry per token of a sequence,
 however large the corpus. Bin completion fills one sequence at a time around
-the longest piece left. It tries the undominated ways to fill the rest, the
-least waste first, and starts from the best-fit filling; when the result needs
-more sequences than the total length demands, it goes back and tries others.
+the longest piece left. The best-fit plan is the first solution; if it needs
+more sequences than the total length demands, the search tries the undominated
+ways to fill each sequence, the least waste first, and goes back for others.
 The plan is then dealt out to the pieces by their rank among equal lengths.
 """
 
@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.llm.subwords import split_words
 from tarmac.llm.texts import chunks, corpus_table, staged
 
 # How byte-level BPE splits a text before merging.
@@ -38,6 +40,26 @@ def load_tokenizer_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def token_encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    """A function from a text to its token ids; special tokens in a text become their own ids."""
+    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
+
+    def encode(text: str) -> list[int]:
+        try:
+            return encoding.encode(text, allowed_special="all")
+        except ValueError:
+            # The splitting rule gives up on very long runs of white space, so the words are split here and encoded whole.
+            whole = tiktoken.Encoding("words", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
+            ids = []
+            for part in re.split(f"({'|'.join(map(re.escape, END_OF_TEXT))})", text):
+                for words in [[part]] if part in END_OF_TEXT else split_words(part):
+                    for word in words:
+                        ids += whole.encode(word, allowed_special="all")
+            return ids
+
+    return encode
+
+
 def token_pieces(
     docs: DataFrame, ranks: dict[bytes, int], length: int = 2048, separator: int = 0, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -50,11 +72,11 @@ def token_pieces(
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens=END_OF_TEXT).encode
+        encode = token_encoder(shared.value)
         for batch, texts in chunks(batches):
             rows, numbers, starts, lengths, sums = [], [], [], [], []
             for row, text in enumerate(texts):
-                ids = np.array([*encode(text.decode("utf-8", "replace"), allowed_special="all"), separator], "<u4")
+                ids = np.array([*encode(text.decode("utf-8", "replace")), separator], "<u4")
                 cuts = [0, *range(len(ids) % length or length, len(ids) + 1, length)] if len(ids) > length else [0, len(ids)]
                 for number, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
                     rows.append(row)
@@ -121,18 +143,39 @@ def sum_at_most(counts: dict[int, int], lengths: list[int], end: int, space: int
     return total
 
 
+def best_fit(pieces: dict[int, int], capacity: int) -> list[tuple[int, Filling]]:
+    """The plan that fills every sequence with the longest pieces that still fit."""
+    counts, lengths = dict(pieces), sorted(pieces)
+    plan: list[tuple[int, Filling]] = []
+    while lengths:
+        room, high, way = capacity, len(lengths), []
+        while high := bisect_right(lengths, room, 0, high):
+            high -= 1
+            n = min(counts[lengths[high]], room // lengths[high])
+            way.append((lengths[high], n))
+            room -= n * lengths[high]
+        times = min(counts[length] // n for length, n in way)
+        for length, n in way:
+            counts[length] -= n * times
+        lengths = [length for length in lengths if counts[length]]
+        plan.append((times, tuple(way)))
+    return plan
+
+
 def plan_sequences(pieces: dict[int, int], capacity: int, width: int = 4, most_nodes: int = 4000) -> list[tuple[int, Filling]]:
     """Return fillings and how many sequences use each, with as few sequences as the search finds.
 
-    Each step fills as many sequences alike as the counts allow, so the number
-    of steps depends on the number of lengths, not of pieces.
+    The best-fit plan stands until a better one is found. Each step fills as
+    many sequences alike as the counts allow, so the number of steps depends on
+    the number of lengths, not of pieces.
     """
     if not pieces:
         return []
     bound = -(-sum(length * n for length, n in pieces.items()) // capacity)
-    best: list[tuple[int, Filling]] = []
-    fewest = float("inf")
+    best = best_fit(pieces, capacity)
+    fewest = sum(times for times, _ in best)
     nodes = 0
+    dived = False  # whether the first way down has ended
     counts = dict(pieces)
     total = sum(length * n for length, n in pieces.items())
     plan: list[tuple[int, Filling]] = []
@@ -164,7 +207,8 @@ def plan_sequences(pieces: dict[int, int], capacity: int, width: int = 4, most_n
             if not counts and used < fewest:
                 best, fewest = list(plan), used
             choices.append([])
-        if fewest == bound or nodes >= most_nodes and best:
+            dived = True
+        if fewest == bound or nodes >= most_nodes and dived:
             return best
         while choices and not choices[-1]:
             choices.pop()

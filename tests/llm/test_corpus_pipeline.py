@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from corpus_pipeline import drop_benchmark_leaks, keep_known_languages, keep_one_of_near_duplicates
+from corpus_pipeline import drop_benchmark_leaks, keep_known_languages, keep_one_of_near_duplicates, mask_personal, pack_sequences, run
 
 DOCS = "doc_id long, text string, lang string, text_key string, row_id int"
 
@@ -36,3 +36,25 @@ def test_only_rows_with_benchmark_passages_go(spark, sf_small):
     item = spark.read.parquet(f"{sf_small}/benchmark.parquet").first()["text"]
     good = [(1, prose(1)), (None, prose(2)), (None, None)]
     assert kept(drop_benchmark_leaks, spark, [*good, (1, f"{prose(5)} {item}"), (None, f"{item} {prose(6)}")], sf_small) == Counter(good)
+
+
+def test_masked_texts_keep_their_rows(spark, sf_small):
+    """Addresses are made up for the test."""
+    docs = spark.createDataFrame([(1, "write to ann@example.org now", 28), (None, None, None), (1, "nothing here", 12)], "doc_id long, text string, n_chars int")
+    out = mask_personal(spark, docs, sf_small)
+    assert out.schema == docs.schema
+    assert Counter(map(tuple, out.collect())) == Counter([(1, "write to <email> now", 20), (None, None, None), (1, "nothing here", 12)])
+
+
+def test_whole_run_packs_what_the_stages_keep(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    kept = docs
+    for stage in (keep_known_languages, keep_one_of_near_duplicates, drop_benchmark_leaks, mask_personal):
+        kept = stage(spark, kept, sf_small)
+        assert kept.columns == docs.columns
+    pieces = "doc_id", "piece", "start", "length", "ids_crc32"
+    packed = run(spark, sf_small)
+    expected = pack_sequences(spark, kept, sf_small)
+    assert Counter(map(tuple, packed.select(*pieces).collect())) == Counter(map(tuple, expected.select(*pieces).collect()))
+    ids = {r["doc_id"] for r in packed.collect()}
+    assert 0 < len(ids) < docs.count() and max(r["offset"] + r["length"] for r in packed.collect()) <= 2048

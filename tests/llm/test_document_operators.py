@@ -111,6 +111,39 @@ def test_plans_reach_the_bound_where_lengths_vary():
     assert plan_sequences({}, 512) == []
 
 
+def fewest_sequences(pieces, capacity):
+    """The least number of sequences, by trying every place for every piece."""
+    best = len(pieces)
+
+    def place(i, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if i == len(pieces):
+            best = len(rooms)
+            return
+        for j in range(len(rooms)):
+            if rooms[j] >= pieces[i]:
+                place(i + 1, [*rooms[:j], rooms[j] - pieces[i], *rooms[j + 1 :]])
+        place(i + 1, [*rooms, capacity - pieces[i]])
+
+    place(0, [])
+    return best
+
+
+def test_plans_are_as_short_as_any():
+    rng = random.Random(4)
+    for _ in range(300):
+        pieces = [rng.randint(1, 20) for _ in range(rng.randint(1, 8))]
+        plan = plan_sequences(Counter(pieces), 20)
+        assert all(sum(length * n for length, n in way) <= 20 for _, way in plan)
+        placed = Counter()
+        for times, way in plan:
+            placed.update({length: n * times for length, n in way})
+        assert placed == Counter(pieces)
+        assert sum(times for times, _ in plan) == fewest_sequences(pieces, 20)
+
+
 def test_archive(spark, tmp_path):
     html = ["<p>é</p>", "a\r\n\r\nWARC/1.1\r\nb", None, "", "<p>é</p>", "x" * 200000]
     pages = spark.createDataFrame([(9 - i, f"http://a/{i}" if i else None, h, "x") for i, h in enumerate(html)], "page_id long, url string, html string, payload string")
