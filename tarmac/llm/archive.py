@@ -118,12 +118,14 @@ def run_web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     write_archive(page_records(corpus_table(spark, data_dir, "pages"), captured_at="2026-09-01T00:00:00Z"), path)
     records = read_archive(spark, path)
     ids = records.select("page_id", record_id(F.col("page_id")).alias("target")).filter(header("WARC-Type") == "response")
+    # Responses refer to nothing; a name of their own spreads them over the join's partitions.
+    target = F.coalesce(header("WARC-Refers-To"), F.concat(F.lit("none of "), header("WARC-Record-ID")))
     described = records.select(
         "page_id",
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         base32_sha1(F.col("payload")).alias("payload_digest"),
         header("WARC-Type").alias("record_type"),
-        header("WARC-Refers-To").alias("target"),
+        target.alias("target"),
     )
     return described.join(ids.withColumnRenamed("page_id", "refers_to"), "target", "left").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
