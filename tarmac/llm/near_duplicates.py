@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
 from tarmac.llm.golay import codeword_keys
-from tarmac.llm.texts import corpus_table, staged, utf8
+from tarmac.llm.texts import chunks, corpus_table, staged
 
 SEED = 42
 SEGMENTS = ((0, 23), (23, 23), (46, 18))  # lowest bit and width
@@ -55,8 +55,8 @@ def fingerprints(docs: DataFrame, shingle_words: int, id_column: str = "doc_id",
     """Return (doc_id, bits) per document, the fingerprint as a signed 64-bit integer."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = np.array([simhash(t, shingle_words) for t in utf8(batch.column("text"))], np.uint64)
+        for batch, texts in chunks(batches):
+            values = np.array([simhash(t, shingle_words) for t in texts], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values.view(np.int64))], ["doc_id", "bits"])
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))

@@ -78,6 +78,8 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = C
                 yield part, utf8(part.column(text))
                 start, size = i, 0
             size += n + 1
+        # Arrow keeps freed batches for itself otherwise, in every worker of an executor.
+        pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=8)
