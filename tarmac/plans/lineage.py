@@ -4,7 +4,8 @@ The closure is a breadth-first expansion run as Spark joins: each round
 joins the newest frontier of (upstream, downstream) pairs with the edges,
 drops pairs already reached (anti-join), and writes the survivors as a table
 under the shared checkpoint folder, so each round is computed once and the
-plan never grows with the depth. It
+plan never grows with the depth. Its joins are shuffled: a broadcast would send
+the pairs through the driver in every round. It
 ends when a round adds nothing, which always happens because the set of
 pairs is finite; diamonds and cycles just stop contributing new pairs.
 """
@@ -43,7 +44,7 @@ def lineage_edges(nodes: DataFrame, cfg: SyncConfig = DEFAULT_SYNC) -> DataFrame
         F.explode("depends_on").alias("dep_id"),
     )
     return (
-        deps.join(named, ["artifact_id", "dep_id"], "inner")
+        deps.join(named.hint("merge"), ["artifact_id", "dep_id"], "inner")
         .select("upstream_fqn", "downstream_fqn")
         .filter(F.col("upstream_fqn").isNotNull() & F.col("downstream_fqn").isNotNull())
         .distinct()
@@ -78,7 +79,7 @@ def lineage_closure(edges: DataFrame, origins: DataFrame | None = None) -> DataF
         edges.select(F.col("upstream_fqn").alias("a"), F.col("downstream_fqn").alias("b")).distinct(), f"{root}/edges", EDGE_SCHEMA
     )
     hops = 1
-    first = e if origins is None else e.join(origins.select(F.col("fqn").alias("a")), "a", "left_semi")
+    first = e if origins is None else e.join(origins.select(F.col("fqn").alias("a")).hint("merge"), "a", "left_semi")
     frontier, added = written(
         first.select(F.col("a").alias("u"), F.col("b").alias("v"), F.lit(hops).alias("hops")), f"{root}/h{hops}", PAIR_SCHEMA
     )
@@ -86,10 +87,10 @@ def lineage_closure(edges: DataFrame, origins: DataFrame | None = None) -> DataF
         reached = spark.read.schema(PAIR_SCHEMA).parquet(*[f"{root}/h{h}" for h in range(1, hops + 1)]).select("u", "v")
         hops += 1
         step = (
-            frontier.join(e, frontier["v"] == e["a"])
+            frontier.join(e.hint("merge"), frontier["v"] == e["a"])
             .select(frontier["u"].alias("u"), e["b"].alias("v"))
             .distinct()
-            .join(reached, ["u", "v"], "left_anti")
+            .join(reached.hint("merge"), ["u", "v"], "left_anti")
         )
         frontier, added = written(step.withColumn("hops", F.lit(hops)), f"{root}/h{hops}", PAIR_SCHEMA)
     out = spark.read.schema(PAIR_SCHEMA).parquet(*[f"{root}/h{h}" for h in range(1, hops + 1)])
@@ -215,7 +216,7 @@ def personal_data_exposure(edges: DataFrame, marked: DataFrame) -> DataFrame:
         .groupBy(F.col("downstream_fqn").alias("fqn"))
         .agg(F.count("*").alias("n_origins"), F.min("hops").alias("min_hops"))
     )
-    return found.join(marked.withColumn("marked", F.lit(True)), "fqn", "left").select(
+    return found.join(marked.withColumn("marked", F.lit(True)).hint("merge"), "fqn", "left").select(
         "fqn", F.coalesce("marked", F.lit(False)).alias("marked"), "n_origins", "min_hops"
     )
 

@@ -215,6 +215,17 @@ def test_artifact_queries_match_oracle(spark, request, which, name):
     assert_same_rows(spark_rows(got), duck_rows(duck(data_dir), read_sql(name)))
 
 
+def test_lineage_pairs_never_pass_through_the_driver(spark):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "d")], "upstream_fqn string, downstream_fqn string")
+    marked = spark.createDataFrame([("a",)], "fqn string")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast fails
+    try:
+        got = sorted(tuple(r) for r in lineage.personal_data_exposure(edges, marked).collect())
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert got == [("b", False, 1, 1), ("c", False, 1, 2), ("d", False, 1, 3)]
+
+
 @pytest.mark.parametrize("name", ["lineage_closure", "lineage_impact", "lineage_cycles"])
 def test_lineage_queries_match_oracle(spark, sf_mid, name):
     got = getattr(lineage, f"run_{name}")(spark, sf_mid)
