@@ -95,10 +95,24 @@ class DelayModel:
         return RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="mae").evaluate(scored)
 
 
+def evenly_split(rows: DataFrame) -> DataFrame:
+    """The same rows in partitions of bounded size.
+
+    The regression keeps its input in memory, several times as large as in the
+    files, and reads it in every iteration; partitions as large as the files'
+    would make each task read that much.
+    """
+    return rows.hint("rebalance")
+
+
 def train(flights: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> DelayModel:
     """Fit on every flight that has departed (its delay is known)."""
     departed = features(flights).filter(F.col(LABEL).isNotNull())
-    return DelayModel(pipeline(reg_param, max_iter).fit(departed))
+    *prepare, regress = pipeline(reg_param, max_iter).getStages()
+    prepared = Pipeline(stages=prepare).fit(departed)
+    inputs = departed.select(*(f"{c}_key" for c in CATEGORIES), *CALENDAR, "block_min", LABEL)
+    regression = regress.fit(prepared.transform(evenly_split(inputs)))
+    return DelayModel(PipelineModel([*prepared.stages, regression]))
 
 
 def not_departed(flights: DataFrame) -> DataFrame:

@@ -61,3 +61,15 @@ def test_model_round_trip(spark, sf_small, tmp_path):
     a = {r.flight_id: r.predicted_delay_min for r in fitted.score(todo).collect()}
     b = {r.flight_id: r.predicted_delay_min for r in again.score(todo).collect()}
     assert a == b and a
+
+
+def test_training_rows_are_split_evenly(spark):
+    option = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(option)
+    spark.conf.set(option, "16k")
+    try:
+        rows = spark.range(0, 100_000, 1, 1).withColumn("x", F.rand(1))
+        sizes = model.evenly_split(rows).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    finally:
+        spark.conf.set(option, before)
+    assert sum(sizes) == 100_000 and max(sizes) <= 60_000
