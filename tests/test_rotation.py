@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 from row_helpers import norm
 
+from tarmac.plans import rotation
 from tarmac.plans.rotation import FLIGHT, aircraft_rotation
 from tarmac.sources.tables import FLIGHTS, read_table
 
@@ -49,3 +50,19 @@ def test_rotation_of_the_odd_table(spark, odd_dir):
     flights = read_table(spark, odd_dir, "flights")
     found = sorted(norm(tuple(r)) for r in aircraft_rotation(flights).collect() if r)
     assert sorted(found, key=str) == sorted((norm(r) for r in plain(flights.collect())), key=str)
+
+
+def test_rounds_carry_few_of_the_flights(spark, monkeypatch):
+    counts, write = {}, rotation.written
+
+    def counted(df, path, *schema):
+        rows, count = write(df, path, *schema)
+        counts[path.rsplit("/", 1)[1]] = count
+        return rows, count
+
+    monkeypatch.setattr(rotation, "written", counted)
+    # One aircraft that flies to and fro.
+    rows = [(i, "R", None, START + timedelta(hours=2 * i), START + timedelta(hours=2 * i + 1), None, None, "AB"[i % 2], "BA"[i % 2], "x") for i in range(600)]
+    found = aircraft_rotation(spark.createDataFrame(rows, FLIGHTS)).collect()
+    assert sorted((r.flight_id, r.leg_no, r.first_flight_id) for r in found) == [(i, i + 1, 0) for i in range(600)]
+    assert counts["flights"] == 600 and max(n for name, n in counts.items() if name.startswith("legs")) <= 60
